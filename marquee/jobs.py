@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, tables_dir)``, where ``tables_dir`` holds one Parquet
 table per name (``movies.parquet``, ``ratings.parquet``, ...). Jobs that
-publish a table write it under ``out_dir`` (default: a new folder under the
+publish tables write them under ``out_dir`` (default: a new folder under the
 session's shared ``spark.checkpoint.dir``) and return the written table read
 back, so the caller's actions never recompute the job.
 """
@@ -14,48 +14,104 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.functions.genres import genres_label, split_genres as split_genres_col
+from marquee.functions.metadata import metadata_url, plot_or_default, poster_url, top_cast
+from marquee.operators import catalog as cat
+from marquee.operators import likes as lk
+from marquee.operators import neighbors as nb
+from marquee.operators import scoring as sc
+from marquee.operators.popularity import approx_movie_raters as _approx_movie_raters
+from marquee.plans import details as dt
+from marquee.plans import search as srch
 from marquee.plans.recommend import recommend
-from marquee.sources.requests import liked_pairs, parse_like_requests
-from marquee.sources.tables import read_table
-from marquee.storage import new_output_dir, materialize
+from marquee.sources import metadata as meta
+from marquee.sources import ratings as rt
+from marquee.sources.records import export_records, import_records, json_lines
+from marquee.sources.requests import liked_pairs, parse_like_requests as _parse_like_requests
+from marquee.sources.tables import SCHEMAS, read_table, scan_ratings as _scan_ratings
+from marquee.storage import VersionedTable, materialize, new_output_dir
+
+POSTER_BASE = dt.DEFAULT_POSTER_BASE
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or new_output_dir(spark, name)
 
 
-def _recommend_inputs(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return {
-        name: read_table(spark, tables_dir, name)
-        for name in ("ratings", "interactions", "movies", "user_factors", "movie_factors")
-    }
+def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, n) for n in names]
+
+
+# --------------------------------------------------------------------------
+# recommendation requests
+
+
+def _valid_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (requests,) = _t(spark, tables_dir, "rec_requests")
+    return liked_pairs(_parse_like_requests(requests))
+
+
+def parse_like_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, liked_movies, error for every raw request body."""
+    (requests,) = _t(spark, tables_dir, "rec_requests")
+    return _parse_like_requests(requests)
+
+
+def ratings_of_liked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, userId, movieId: ratings rows on each valid request's liked movies."""
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    return nb.ratings_of_liked(ratings, _valid_likes(spark, tables_dir))
+
+
+def user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, userId, common_likes per valid request."""
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    return nb.user_overlap(ratings, _valid_likes(spark, tables_dir))
+
+
+def _neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    return nb.similar_users(nb.user_overlap(ratings, _valid_likes(spark, tables_dir)))
+
+
+def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, rank, userId, common_likes: the three most-overlapping users."""
+    return _neighbors(spark, tables_dir)
+
+
+def neighbor_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, userId, movieId, rating_im: every interactions row of the neighbours."""
+    (interactions,) = _t(spark, tables_dir, "interactions")
+    nbrs = _neighbors(spark, tables_dir).checkpoint()
+    return sc.neighbor_candidates(interactions, nbrs)
 
 
-def recommend_requests_table(
-    spark: SparkSession,
-    requests: DataFrame,
-    tables_dir: str,
-    dedupe: bool = False,
-    k: int = 10,
-    n_neighbors: int = 3,
-) -> tuple[DataFrame, DataFrame]:
-    """(recommendations, rejected) for a DataFrame of raw request bodies."""
-    parsed = parse_like_requests(requests)
+def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """userId, movieId, score for every distinct interactions pair with factors."""
+    interactions, uf, mf = _t(spark, tables_dir, "interactions", "user_factors", "movie_factors")
+    return sc.score_pairs(interactions, uf, mf)
+
+
+def exclude_liked(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, userId, movieId, title, score: all scorable unseen candidates."""
+    interactions, movies, uf, mf = _t(spark, tables_dir, "interactions", "movies", "user_factors", "movie_factors")
+    likes = _valid_likes(spark, tables_dir)
+    nbrs = _neighbors(spark, tables_dir).checkpoint()
+    cands = sc.neighbor_candidates(interactions, nbrs)
+    return sc.exclude_liked(cands, likes, movies, uf, mf)
+
+
+def _recommend_requests(
+    spark: SparkSession, requests: DataFrame, tables_dir: str, dedupe: bool = False
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(recommendations, rejected, parsed) for a DataFrame of raw request bodies."""
+    parsed = _parse_like_requests(requests)
     rejected = parsed.where(F.col("error").isNotNull()).select("request_id", "error")
-    t = _recommend_inputs(spark, tables_dir)
-    recs = recommend(
-        liked_pairs(parsed),
-        t["ratings"],
-        t["interactions"],
-        t["movies"],
-        t["user_factors"],
-        t["movie_factors"],
-        key="request_id",
-        n_neighbors=n_neighbors,
-        k=k,
-        dedupe=dedupe,
+    ratings, interactions, movies, uf, mf = _t(
+        spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
     )
-    return recs, rejected
+    recs = recommend(liked_pairs(parsed), ratings, interactions, movies, uf, mf, key="request_id", dedupe=dedupe)
+    return recs, rejected, parsed
 
 
 def recommend_for_requests(
@@ -67,9 +123,8 @@ def recommend_for_requests(
     ``out_dir`` and returns the recommendations.
     """
     out = _out(spark, out_dir, "recommendations")
-    recs, rejected = recommend_requests_table(
-        spark, read_table(spark, tables_dir, "rec_requests"), tables_dir, dedupe=dedupe
-    )
+    (requests,) = _t(spark, tables_dir, "rec_requests")
+    recs, rejected, _ = _recommend_requests(spark, requests, tables_dir, dedupe=dedupe)
     materialize(rejected, os.path.join(out, "rejected"))
     return materialize(recs, os.path.join(out, "recommendations"))
 
@@ -77,3 +132,349 @@ def recommend_for_requests(
 def recommend_dedupe(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """As ``recommend_for_requests`` with each movie at most once per request."""
     return recommend_for_requests(spark, tables_dir, out_dir, dedupe=True)
+
+
+def _parsed_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (responses,) = _t(spark, tables_dir, "metadata_responses")
+    return meta.parse_metadata(meta.current_responses(responses))
+
+
+def recommendation_cards(
+    spark: SparkSession, tables_dir: str, base_url: str = POSTER_BASE, out_dir: str | None = None
+) -> DataFrame:
+    """Recommendations with display-ready genres, poster, plot and cast."""
+    out = _out(spark, out_dir, "recommendation_cards")
+    (requests,) = _t(spark, tables_dir, "rec_requests")
+    recs, _, _ = _recommend_requests(spark, requests, tables_dir)
+    recs = materialize(recs, os.path.join(out, "recommendations"))
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return dt.recommendation_cards(recs, movies, links, _parsed_metadata(spark, tables_dir), base_url)
+
+
+def export_recommendations(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recommendations, also written as one JSON response record per request.
+
+    Valid requests give ``{request_id, recommendations: [{movieId, title,
+    rating}, ...]}`` in rank order (an empty list without candidates); rejected
+    ones give ``{request_id, error}``. Written as JSON lines under
+    ``out_dir/responses``.
+    """
+    out = _out(spark, out_dir, "export_recommendations")
+    (requests,) = _t(spark, tables_dir, "rec_requests")
+    recs, rejected, parsed = _recommend_requests(spark, requests, tables_dir)
+    recs = materialize(recs, os.path.join(out, "recommendations"))
+    per_request = recs.groupBy("request_id").agg(
+        F.array_sort(F.collect_list(F.struct("rank", "movieId", "title", "rating"))).alias("_r")
+    )
+    valid = parsed.where(F.col("error").isNull()).select("request_id")
+    entries = F.transform(
+        F.coalesce(F.col("_r"), F.array().cast(per_request.schema["_r"].dataType)),
+        lambda e: F.struct(e["movieId"].alias("movieId"), e["title"].alias("title"), e["rating"].alias("rating")),
+    )
+    ok = json_lines(valid.join(per_request, "request_id", "left").select("request_id", entries.alias("recommendations")))
+    bad = json_lines(rejected.select("request_id", "error"))
+    ok.unionByName(bad).write.text(os.path.join(out, "responses"))
+    return recs
+
+
+# --------------------------------------------------------------------------
+# sessions and liked lists
+
+
+def _clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    (events,) = _t(spark, tables_dir, "like_events")
+    clicks, _ = lk.clean_like_events(events)
+    return clicks
+
+
+def ingest_like_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Cleaned click events; quarantined rows written aside with their reason."""
+    out = _out(spark, out_dir, "like_events")
+    (events,) = _t(spark, tables_dir, "like_events")
+    clicks, quarantine = lk.clean_like_events(events)
+    materialize(quarantine, os.path.join(out, "quarantine"))
+    return materialize(clicks, os.path.join(out, "clicks"))
+
+
+def fold_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """session_id, pos, movieId: every session's final liked list."""
+    return lk.fold_likes(_clicks(spark, tables_dir))
+
+
+def liked_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """session_id, movieId, title for the distinct catalog movies of every final list."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    folded = lk.fold_likes(_clicks(spark, tables_dir)).select("session_id", "movieId").distinct()
+    catalog = movies.select("movieId", "title").join(links.select("movieId"), "movieId", "left_semi")
+    return folded.join(catalog, "movieId").select("session_id", "movieId", "title")
+
+
+def resolve_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """title, movieId: the smallest catalog id bearing each title."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return cat.resolve_titles(movies, links)
+
+
+def unlike_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """session_id, pos, movieId: liked lists when an unlike goes through the title."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    clicks = lk.retarget_unlikes(_clicks(spark, tables_dir), lk.title_targets(movies, links))
+    return lk.fold_likes(clicks)
+
+
+def merge_liked_lists(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1
+) -> DataFrame:
+    """The stored liked-list table after merging all click events.
+
+    The events are merged in ``batches`` slices (by seq) to exercise the merge;
+    the result does not depend on the split.
+    """
+    from marquee.plans.likes import LikedListStore
+
+    (events,) = _t(spark, tables_dir, "like_events")
+    store = LikedListStore(spark, _out(spark, out_dir, "liked_lists"))
+    for i in range(batches):
+        store.merge(events.where(F.pmod(F.col("seq"), F.lit(batches)) == i))
+    return store.lists()
+
+
+def recommend_for_sessions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """session_id, rank, movieId, title, rating from every session's final liked list."""
+    out = _out(spark, out_dir, "session_recommendations")
+    ratings, interactions, movies, uf, mf = _t(
+        spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
+    )
+    likes = lk.fold_likes(_clicks(spark, tables_dir)).select("session_id", "movieId").distinct()
+    recs = recommend(likes, ratings, interactions, movies, uf, mf, key="session_id")
+    return materialize(recs, os.path.join(out, "recommendations"))
+
+
+def session_recommendation_cards(
+    spark: SparkSession, tables_dir: str, base_url: str = POSTER_BASE, out_dir: str | None = None
+) -> DataFrame:
+    """Display cards for every session's recommendations."""
+    recs = recommend_for_sessions(spark, tables_dir, out_dir)
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return dt.recommendation_cards(recs, movies, links, _parsed_metadata(spark, tables_dir), base_url, key="session_id")
+
+
+# --------------------------------------------------------------------------
+# catalog, ratings and metadata
+
+
+def movie_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie joined to its links rows."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return cat.movie_catalog(movies, links)
+
+
+def export_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalog, written as JSON records under ``out_dir/records``."""
+    out = _out(spark, out_dir, "catalog_export")
+    catalog = movie_catalog(spark, tables_dir)
+    export_records(catalog, os.path.join(out, "records"))
+    return catalog
+
+
+CATALOG_SCHEMA = SCHEMAS["movies"].add("imdbId", "long").add("tmdbId", "long")
+
+
+def import_catalog_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The exported catalog read back with its declared schema."""
+    out = _out(spark, out_dir, "catalog_export")
+    export_catalog(spark, tables_dir, out)
+    records, _ = import_records(spark, os.path.join(out, "records"), CATALOG_SCHEMA)
+    return records
+
+
+def catalog_link_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, issue, link_rows for every catalog defect."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return cat.catalog_link_audit(movies, links)
+
+
+def split_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, genre_list for every movie."""
+    (movies,) = _t(spark, tables_dir, "movies")
+    return movies.select("movieId", split_genres_col(F.col("genres")).alias("genre_list"))
+
+
+def join_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, genres_label: genres joined with ', ' for display."""
+    (movies,) = _t(spark, tables_dir, "movies")
+    return movies.select("movieId", genres_label(F.col("genres")).alias("genres_label"))
+
+
+def scan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ratings row unchanged, read with the declared schema."""
+    return _scan_ratings(spark, tables_dir)
+
+
+def ingest_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct valid ratings; invalid rows written to a quarantine with a reason."""
+    out = _out(spark, out_dir, "ratings")
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    valid, quarantine = rt.ingest_ratings(ratings)
+    materialize(quarantine, os.path.join(out, "quarantine"))
+    return materialize(valid, os.path.join(out, "ratings"))
+
+
+def upsert_latest_ratings(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1
+) -> DataFrame:
+    """The current rating of every (user, movie), merged into a stored table."""
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    table = VersionedTable(spark, _out(spark, out_dir, "latest_ratings"))
+    current = table.read()
+    for i in range(batches):
+        batch = ratings.where(F.pmod(F.xxhash64("userId", "movieId", "rated_at"), F.lit(batches)) == i)
+        current = table.write(rt.merge_latest_ratings(current, batch))
+    return current
+
+
+def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, raters: estimated distinct raters per movie."""
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    return _approx_movie_raters(ratings)
+
+
+def land_metadata_responses(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1
+) -> DataFrame:
+    """The landed table: current response per (tmdbId, endpoint), merged in batches."""
+    (responses,) = _t(spark, tables_dir, "metadata_responses")
+    table = VersionedTable(spark, _out(spark, out_dir, "landed_metadata"))
+    current = table.read()
+    for i in range(batches):
+        batch = responses.where(F.pmod(F.xxhash64("tmdbId", "endpoint", "fetched_at"), F.lit(batches)) == i)
+        current = table.write(meta.merge_responses(current, batch))
+    return current
+
+
+def metadata_fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """tmdbId, endpoint, url still to fetch: missing or failed current answers."""
+    links, responses = _t(spark, tables_dir, "links", "metadata_responses")
+    return cat.fetch_manifest(links, meta.current_responses(responses))
+
+
+def metadata_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, tmdbId, movie_url, credits_url for every links row."""
+    (links,) = _t(spark, tables_dir, "links")
+    return links.select(
+        "movieId",
+        "tmdbId",
+        metadata_url(F.col("tmdbId"), "movie").alias("movie_url"),
+        metadata_url(F.col("tmdbId"), "credits").alias("credits_url"),
+    )
+
+
+def parse_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One decoded metadata row per tmdbId."""
+    return _parsed_metadata(spark, tables_dir)
+
+
+def poster_url_job(spark: SparkSession, tables_dir: str, base_url: str = POSTER_BASE) -> DataFrame:
+    """tmdbId, poster: full poster link from the current movie answer, or ''."""
+    return _parsed_metadata(spark, tables_dir).select("tmdbId", poster_url(F.col("poster_path"), base_url).alias("poster"))
+
+
+def plot_or_default_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """tmdbId, plot: the overview when present, else the default text."""
+    return _parsed_metadata(spark, tables_dir).select(
+        "tmdbId", plot_or_default(F.col("has_overview"), F.col("overview")).alias("plot")
+    )
+
+
+def top_cast_job(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """tmdbId, cast: the first ``n`` billed names."""
+    return _parsed_metadata(spark, tables_dir).select("tmdbId", top_cast(F.col("cast_names"), n).alias("cast"))
+
+
+def attach_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every linked movie with its decoded metadata (nulls when none)."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return cat.attach_metadata(movies, links, _parsed_metadata(spark, tables_dir))
+
+
+def display_fallback(spark: SparkSession, tables_dir: str, base_url: str = POSTER_BASE) -> DataFrame:
+    """movieId, poster_label, plot_label, cast_label for every linked movie."""
+    movies, links = _t(spark, tables_dir, "movies", "links")
+    return dt.display_labels(movies, links, _parsed_metadata(spark, tables_dir), base_url)
+
+
+def normalize_movie_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, movieId parsed from every details request."""
+    (requests,) = _t(spark, tables_dir, "detail_requests")
+    return dt.normalize_requests(requests)
+
+
+def movie_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, movieId, tmdbId, title, genres for every resolving details request."""
+    requests, movies, links = _t(spark, tables_dir, "detail_requests", "movies", "links")
+    return cat.movie_lookup(dt.normalize_requests(requests), movies, links)
+
+
+def movie_details(spark: SparkSession, tables_dir: str, base_url: str = POSTER_BASE) -> DataFrame:
+    """request_id, movieId, title, genres[], poster, plot, cast[] per details request."""
+    requests, movies, links = _t(spark, tables_dir, "detail_requests", "movies", "links")
+    return dt.movie_details(
+        dt.normalize_requests(requests), movies, links, _parsed_metadata(spark, tables_dir), base_url
+    )
+
+
+# --------------------------------------------------------------------------
+# search
+
+
+def _title_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> srch.TextIndex:
+    (movies,) = _t(spark, tables_dir, "movies")
+    path = os.path.join(_out(spark, out_dir, "title_index"), "index")
+    srch.TextIndex.build(movies, "movieId", "title").save(path)
+    return srch.TextIndex.load(spark, path, "movieId")
+
+
+def build_title_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Postings (term, movieId, pos, dl) of all titles; vocabulary written beside them."""
+    return _title_index(spark, tables_dir, out_dir).postings.select("term", "movieId", "pos", "dl")
+
+
+def title_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """term, df over all titles."""
+    (movies,) = _t(spark, tables_dir, "movies")
+    from marquee.operators.search import build_index, vocabulary
+
+    return vocabulary(build_index(movies, "movieId", "title"), "movieId")
+
+
+def expand_prefix(spark: SparkSession, tables_dir: str, max_expansions: int = 10) -> DataFrame:
+    """request_id, exp_rank, term: expansions of every query's last token."""
+    (queries,) = _t(spark, tables_dir, "search_queries")
+    return srch.expansions_for(queries, _title_index(spark, tables_dir), max_expansions)
+
+
+def match_phrase_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, movieId, tf: titles matching every query."""
+    (queries,) = _t(spark, tables_dir, "search_queries")
+    return srch.match_phrase_prefix(queries, _title_index(spark, tables_dir))
+
+
+def score_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, movieId, score: BM25 of every matching title."""
+    (queries,) = _t(spark, tables_dir, "search_queries")
+    return srch.score_hits(queries, _title_index(spark, tables_dir))
+
+
+def search_titles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """request_id, rank, movieId, title, genres: first page of hits per query."""
+    queries, movies = _t(spark, tables_dir, "search_queries", "movies")
+    return srch.search_titles(queries, _title_index(spark, tables_dir, out_dir), movies)
+
+
+def search_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """request_id, rank, doc_id, score: the same search over the documents corpus."""
+    queries, docs = _t(spark, tables_dir, "search_queries", "documents")
+    path = os.path.join(_out(spark, out_dir, "document_index"), "index")
+    srch.TextIndex.build(docs, "doc_id", "text").save(path)
+    index = srch.TextIndex.load(spark, path, "doc_id")
+    return srch.search(queries, index)

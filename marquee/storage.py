@@ -64,3 +64,60 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (any Hadoop file system); [] when absent."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+class VersionedTable:
+    """A keyed table kept as immutable versions ``v=000001``, ``v=000002``, ...
+
+    A merge reads the newest complete version, writes the merged rows as the
+    next version and never touches older ones, so a failed or repeated merge
+    leaves a readable table behind. A version is complete once Spark's
+    ``_SUCCESS`` marker is written.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        out = []
+        for name in list_dirs(self.spark, self.path):
+            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                out.append(int(name[2:]))
+        return sorted(out)
+
+    def read(self, schema=None) -> DataFrame | None:
+        vs = self.versions()
+        if not vs:
+            return None
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(f"{self.path}/v={vs[-1]:06d}")
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` as the next version and return it read back."""
+        vs = self.versions()
+        nxt = (vs[-1] + 1) if vs else 1
+        target = f"{self.path}/v={nxt:06d}"
+        df.write.mode("overwrite").parquet(target)
+        return self.spark.read.schema(df.schema).parquet(target)
