@@ -1,0 +1,79 @@
+"""Liked lists kept current while like / unlike clicks stream in.
+
+State is kept per session in Spark's state store (``applyInPandasWithState``):
+the session's cleaned click log (seq, +1/-1, movie) and its largest seq. Each
+micro-batch adds its clicks to the log of every session it touches, ignoring
+re-deliveries (a seq already in the log), and replays the log in seq order,
+so a click that arrives late still takes its place by seq. Only touched
+sessions are replayed; a session's log is bounded by its length, so the Python
+work per group stays small while Spark partitions sessions across executors.
+
+The output of every batch (current list of each touched session) goes to an
+idempotent sink; the current table is the latest row per session.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from marquee.operators.likes import ACTIONS, normalize_action
+
+# Ship this module's functions to Python workers by value, so the state update
+# runs on executors where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "seqs array<bigint>, steps array<int>, movies array<bigint>, last_seq bigint"
+LIST_SCHEMA = "session_id bigint, liked_movies array<bigint>, last_seq bigint"
+
+
+def replay(seqs, steps, movies) -> list[int]:
+    """The liked list after applying clicks in seq order (+1 appends, -1 removes the oldest copy)."""
+    out: list[int] = []
+    for _, d, m in sorted(zip(seqs, steps, movies)):
+        if d == 1:
+            out.append(m)
+        elif m in out:
+            out.remove(m)
+    return out
+
+
+def _update_session(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    log: dict[int, tuple[int, int]] = {}
+    last = None
+    if state.exists:
+        seqs, steps, movies, last = state.get
+        log = {int(s): (int(d), int(m)) for s, d, m in zip(seqs, steps, movies)}
+    for pdf in batches:
+        if len(pdf):
+            top = int(pdf["seq"].max())
+            last = top if last is None else max(int(last), top)
+        counted = pdf[pdf["step"].notna()]
+        for s, d, m in zip(counted["seq"], counted["step"], counted["movieId"]):
+            log.setdefault(int(s), (int(d), int(m)))
+    seqs = sorted(log)
+    steps = [log[s][0] for s in seqs]
+    movies = [log[s][1] for s in seqs]
+    state.update((seqs, steps, movies, last))
+    yield pd.DataFrame({"session_id": [int(key[0])], "liked_movies": [replay(seqs, steps, movies)], "last_seq": [last]})
+
+
+def click_steps(events: DataFrame) -> DataFrame:
+    """session_id, seq, step (+1, -1, or null for a row that does not count), movieId."""
+    action = normalize_action(F.col("action"))
+    counts = F.coalesce(action.isin(*ACTIONS), F.lit(False)) & F.col("movieId").isNotNull()
+    step = F.when(counts, F.when(action == "like", F.lit(1)).otherwise(F.lit(-1)))
+    return events.select("session_id", "seq", step.cast("int").alias("step"), "movieId")
+
+
+def fold_likes_stream(events: DataFrame) -> DataFrame:
+    """Streaming session_id, liked_movies, last_seq of every session touched by a batch."""
+    return click_steps(events).groupBy("session_id").applyInPandasWithState(
+        _update_session, LIST_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    )
