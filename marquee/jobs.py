@@ -29,7 +29,7 @@ from marquee.sources import ratings as rt
 from marquee.sources.records import export_records, import_records, json_lines
 from marquee.sources.requests import liked_pairs, parse_like_requests as _parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, scan_ratings as _scan_ratings
-from marquee.storage import VersionedTable, materialize, new_output_dir
+from marquee.storage import VersionedTable, cut, materialize, new_output_dir
 
 POSTER_BASE = dt.DEFAULT_POSTER_BASE
 
@@ -71,7 +71,7 @@ def user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     (ratings,) = _t(spark, tables_dir, "ratings")
-    return nb.similar_users(nb.user_overlap(ratings, _valid_likes(spark, tables_dir)))
+    return nb.top_neighbors(nb.rating_counts(ratings), _valid_likes(spark, tables_dir))
 
 
 def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def neighbor_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """request_id, userId, movieId, rating_im: every interactions row of the neighbours."""
     (interactions,) = _t(spark, tables_dir, "interactions")
-    nbrs = _neighbors(spark, tables_dir).checkpoint()
+    nbrs = cut(_neighbors(spark, tables_dir), "neighbors")
     return sc.neighbor_candidates(interactions, nbrs)
 
 
@@ -96,7 +96,7 @@ def exclude_liked(spark: SparkSession, tables_dir: str) -> DataFrame:
     """request_id, userId, movieId, title, score: all scorable unseen candidates."""
     interactions, movies, uf, mf = _t(spark, tables_dir, "interactions", "movies", "user_factors", "movie_factors")
     likes = _valid_likes(spark, tables_dir)
-    nbrs = _neighbors(spark, tables_dir).checkpoint()
+    nbrs = cut(_neighbors(spark, tables_dir), "neighbors")
     cands = sc.neighbor_candidates(interactions, nbrs)
     return sc.exclude_liked(cands, likes, movies, uf, mf)
 
@@ -478,3 +478,21 @@ def search_documents(spark: SparkSession, tables_dir: str, out_dir: str | None =
     srch.TextIndex.build(docs, "doc_id", "text").save(path)
     index = srch.TextIndex.load(spark, path, "doc_id")
     return srch.search(queries, index)
+
+
+def existing_user_neighbors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """userId, rank, neighbor_id, common_likes: the 3 users closest to every rater.
+
+    Every rater is treated as a visitor whose liked movies are the movies it
+    rated; the pruned neighbour search keeps this from pairing every user with
+    every co-rater of a blockbuster.
+    """
+    out = _out(spark, out_dir, "user_neighbors")
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    counts = materialize(nb.rating_counts(ratings), os.path.join(out, "rating_counts"))
+    likes = counts.select(F.col("userId").alias("_visitor"), "movieId").distinct()
+    found = nb.top_neighbors(counts, likes, key="_visitor", exclude_self=True)
+    result = found.select(
+        F.col("_visitor").alias("userId"), "rank", F.col("userId").alias("neighbor_id"), "common_likes"
+    )
+    return materialize(result, os.path.join(out, "neighbors"))

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import hot_keys, salted_join
+from marquee.operators.skew import hot_keys, hot_keys_from_counts, salted_join
 from marquee.operators.topk import top_k
+from marquee.storage import cut
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -27,9 +28,22 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
 
 
-def movie_hot_keys(counts: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def movie_raters(counts: DataFrame) -> DataFrame:
+    """movieId, raters: distinct users per movie, from ``rating_counts``."""
+    return counts.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
+
+
+def movie_hot_keys(counts: DataFrame, rows_per_bucket: int = 2_000_000, raters: DataFrame | None = None) -> DataFrame:
     """Movies rated by more users than ``rows_per_bucket``, with their bucket counts."""
-    return hot_keys(counts, "movieId", rows_per_bucket=rows_per_bucket)
+    if raters is None:
+        raters = movie_raters(counts)
+    return hot_keys_from_counts(raters, "movieId", "raters", rows_per_bucket=rows_per_bucket)
+
+
+def overlap_join_rows(likes: DataFrame, raters: DataFrame) -> int:
+    """Rows the full overlap join would emit: the sum of raters over liked movies."""
+    row = likes.join(raters, "movieId").agg(F.sum("raters")).first()
+    return int(row[0] or 0)
 
 
 def ratings_of_liked(
@@ -80,3 +94,92 @@ def similar_users(overlap: DataFrame, key: str = "request_id", n_neighbors: int
         n_neighbors,
     )
     return ranked.select(key, F.col("rank").cast("int"), "userId", "common_likes")
+
+
+def top_neighbors(
+    counts: DataFrame,
+    likes: DataFrame,
+    key: str = "request_id",
+    n_neighbors: int = 3,
+    heavy_sizes: tuple[int, ...] = (100, 1000, 10000),
+    exclude_self: bool = False,
+    hot: DataFrame | None = None,
+    raters: DataFrame | None = None,
+    direct_rows: int = 5_000_000,
+    direct_factor: float = 4.0,
+) -> DataFrame:
+    """key, rank, userId, common_likes: exactly ``similar_users(user_overlap(...))``.
+
+    The full overlap join pairs every visitor with every rater of every liked
+    movie, and popular movies are rated by nearly everyone. Instead, each round
+    scores visitors against the ``H`` users with most ratings rows only (a
+    broadcast table of ``H`` rows). For any other user v, overlap(v) is at most
+    both v's total row count, bounded by the largest total outside the ``H``,
+    and the sum over liked movies of the largest count any user outside the
+    ``H`` has on that movie. A visitor whose n-th best heavy overlap beats
+    that bound (or whose bound is 0) is answered exactly by the heavy users;
+    the rest go to the next, larger round and finally to the exact join,
+    restricted to them. ``exclude_self`` drops the pair of a user with itself
+    (the visitor key then names an existing user).
+
+    A round costs a pass over ``counts`` and a few small jobs, so one runs
+    only while the full join for the visitors still pending would emit more
+    than ``direct_rows`` rows and more than ``direct_factor`` times the rows
+    of ``counts``; below that the exact join is cheaper.
+
+    ``counts`` is ``rating_counts(ratings)``; ``likes`` holds distinct
+    (key, movieId) rows; ``raters`` is ``movie_raters(counts)``.
+    """
+    spark = counts.sparkSession
+    pending = likes.select(key, "movieId")
+    answered: list[DataFrame] = []
+
+    def ranked(overlap: DataFrame) -> DataFrame:
+        if exclude_self:
+            overlap = overlap.where(F.col(key) != F.col("userId"))
+        return similar_users(overlap, key, n_neighbors)
+
+    if raters is None:
+        raters = movie_raters(counts)
+    count_rows = int(raters.agg(F.sum("raters")).first()[0] or 0)
+    direct_limit = max(direct_rows, direct_factor * count_rows)
+    totals = None
+
+    for size in heavy_sizes:
+        if overlap_join_rows(pending, raters) <= direct_limit:
+            break
+        if totals is None:
+            totals = cut(counts.groupBy("userId").agg(F.sum("n").alias("_total")), "user_totals")
+        top = totals.orderBy(F.col("_total").desc(), F.col("userId").asc()).limit(size + 1).collect()
+        heavy = spark.createDataFrame([(r["userId"],) for r in top[:size]], "userId bigint")
+        rest_max = int(top[size]["_total"]) if len(top) > size else 0
+        heavy_counts = counts.join(F.broadcast(heavy), "userId", "left_semi")
+        heavy_overlap = pending.join(heavy_counts, "movieId").groupBy(key, "userId").agg(
+            F.sum("n").cast("long").alias("common_likes")
+        )
+        best = cut(ranked(heavy_overlap), "heavy_neighbors")
+        nth = best.where(F.col("rank") == n_neighbors).select(key, F.col("common_likes").alias("_nth"))
+        rest_cmax = counts.join(F.broadcast(heavy), "userId", "left_anti").groupBy("movieId").agg(
+            F.max("n").alias("_cmax")
+        )
+        bound = pending.join(rest_cmax, "movieId", "left").groupBy(key).agg(
+            F.least(F.lit(rest_max).cast("long"), F.coalesce(F.sum("_cmax"), F.lit(0)).cast("long")).alias("_bound")
+        )
+        status = cut(
+            bound.join(nth, key, "left").select(
+                key,
+                ((F.col("_bound") == 0) | F.coalesce(F.col("_nth") > F.col("_bound"), F.lit(False))).alias("_done"),
+            ),
+            "neighbor_status",
+        )
+        answered.append(best.join(status.where("_done").select(key), key, "left_semi"))
+        pending = cut(pending.join(status.where(~F.col("_done")).select(key), key, "left_semi"), "pending_likes")
+        if rest_max == 0:
+            break
+
+    overlap = user_overlap(None, pending, key, counts=counts, hot=hot)
+    answered.append(ranked(overlap))
+    out = answered[0]
+    for part in answered[1:]:
+        out = out.unionByName(part)
+    return out

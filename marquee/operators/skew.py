@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.storage import cut
+
 BUCKETS = "_buckets"
 SALT = "_salt"
 
@@ -36,17 +38,30 @@ def hot_keys(
 ) -> DataFrame:
     """key, _buckets for every key of ``df`` with more than ``rows_per_bucket`` rows.
 
-    The table is checkpointed to the shared folder (one pass over ``df``) and
+    The table is written to the shared folder (one pass over ``df``) and
     holds at most ``max_hot_keys`` rows, so it is safe to broadcast.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return hot_keys_from_counts(counts, key, "_n", rows_per_bucket, max_buckets, max_hot_keys)
+
+
+def hot_keys_from_counts(
+    counts: DataFrame,
+    key: str,
+    count_col: str,
+    rows_per_bucket: int = 2_000_000,
+    max_buckets: int = 4096,
+    max_hot_keys: int = 200_000,
+) -> DataFrame:
+    """As ``hot_keys`` from a table of (key, row count) already computed."""
+    counts = counts.select(key, F.col(count_col).alias("_n"))
     threshold = rows_per_bucket
     while True:
         hot = counts.where(F.col("_n") > threshold).select(
             key,
             F.least(F.ceil(F.col("_n") / F.lit(threshold)), F.lit(max_buckets)).cast("int").alias(BUCKETS),
         )
-        hot = hot.checkpoint(eager=True)
+        hot = cut(hot, "hot_keys")
         n_hot = hot.count()
         if n_hot <= max_hot_keys:
             return hot

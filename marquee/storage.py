@@ -121,3 +121,15 @@ class VersionedTable:
         target = f"{self.path}/v={nxt:06d}"
         df.write.mode("overwrite").parquet(target)
         return self.spark.read.schema(df.schema).parquet(target)
+
+
+def cut(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, write it to the shared folder and return it read back.
+
+    Cuts lineage like ``checkpoint()`` but in a single pass (an eager
+    checkpoint evaluates its plan once to count and again to save).
+    """
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
