@@ -496,3 +496,62 @@ def existing_user_neighbors(spark: SparkSession, tables_dir: str, out_dir: str |
         F.col("_visitor").alias("userId"), "rank", F.col("userId").alias("neighbor_id"), "common_likes"
     )
     return materialize(result, os.path.join(out, "neighbors"))
+
+
+# --------------------------------------------------------------------------
+# factor model
+
+
+def train_factors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """side, id, features: implicit ALS (rank 8, 5 iterations, seed 42) on all interactions.
+
+    Writes ``user_factors`` and ``movie_factors`` under ``out_dir/factors``
+    and returns them reloaded from there.
+    """
+    from marquee.operators import factors as fx
+
+    out = _out(spark, out_dir, "factors")
+    (interactions,) = _t(spark, tables_dir, "interactions")
+    uf, mf = fx.train_factors(interactions)
+    path = os.path.join(out, "factors")
+    fx.save_factors(uf, mf, path)
+    uf, mf = fx.load_factors(spark, path)
+    return fx.factor_rows(uf, mf)
+
+
+def train_and_recommend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recommendations for every request body, scored by freshly trained and stored factors."""
+    from marquee.operators import factors as fx
+
+    out = _out(spark, out_dir, "trained_recommendations")
+    interactions, requests, ratings, movies = _t(spark, tables_dir, "interactions", "rec_requests", "ratings", "movies")
+    uf, mf = fx.train_factors(interactions)
+    path = os.path.join(out, "factors")
+    fx.save_factors(uf, mf, path)
+    uf, mf = fx.load_factors(spark, path)
+    parsed = _parse_like_requests(requests)
+    recs = recommend(liked_pairs(parsed), ratings, interactions, movies, uf, mf, key="request_id")
+    return materialize(recs, os.path.join(out, "recommendations"))
+
+
+def tune_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """rank, reg_param, alpha, auc, hit_rate_at_10, chosen for a small grid of settings."""
+    from marquee.plans.evaluation import tune_factors as _tune
+
+    interactions, ratings = _t(spark, tables_dir, "interactions", "ratings")
+    return _tune(interactions, ratings)
+
+
+def evaluate_holdout_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """cutoff, users, positives, auc, hit_rate_at_10 of the stored model on the latest ratings."""
+    from marquee.plans import evaluation as ev
+
+    ratings, interactions, movies, uf, mf = _t(
+        spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
+    )
+    firsts = ev.first_ratings(ratings)
+    cutoff = ev.holdout_cutoff(firsts)
+    held = ev.holdout_pairs(firsts, cutoff).join(movies.select("movieId"), "movieId", "left_semi")
+    seen = interactions.select("userId", "movieId").unionByName(firsts.select("userId", "movieId"))
+    quality = ev.ranking_quality(held, seen, ev.negative_movies(mf, movies), uf, mf)
+    return quality.select(F.timestamp_micros(F.lit(cutoff)).alias("cutoff"), "*")
