@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.storage import cut
+
 CORRUPT = "_corrupt_record"
 
 
@@ -30,8 +32,9 @@ def import_records(spark: SparkSession, path: str, schema: T.StructType) -> tupl
         .option("columnNameOfCorruptRecord", CORRUPT)
         .json(path)
     )
-    # the corrupt-record column may only be queried once the scan is cut from the filter
-    raw = raw.select("*")
+    # Spark refuses queries that read only the corrupt-record column of a raw
+    # JSON scan (a count after the split would); parse once into a written table
+    raw = cut(raw, "imported_records")
     records = raw.where(F.col(CORRUPT).isNull()).select(*schema.fieldNames())
     rejects = raw.where(F.col(CORRUPT).isNotNull()).select(CORRUPT)
     return records, rejects
