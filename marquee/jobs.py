@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marquee.functions.genres import genres_label, split_genres as split_genres_col
 from marquee.functions.metadata import metadata_url, plot_or_default, poster_url, top_cast
@@ -277,7 +278,7 @@ def export_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return catalog
 
 
-CATALOG_SCHEMA = SCHEMAS["movies"].add("imdbId", "long").add("tmdbId", "long")
+CATALOG_SCHEMA = T.StructType(list(SCHEMAS["movies"].fields) + list(SCHEMAS["links"].fields[1:]))
 
 
 def import_catalog_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
