@@ -24,7 +24,7 @@ from marquee.plans.recommend import recommend
 from marquee.sources import metadata as meta
 from marquee.sources.requests import liked_pairs, parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, table_path
-from marquee.storage import VersionedTable, materialize, new_output_dir
+from marquee.storage import VersionedTable, cut, new_output_dir
 from marquee.streaming.io import latest_per_key, read_batches, read_stream, run_available, write_batch
 from marquee.streaming.likes import fold_likes_stream as _fold_stream
 
@@ -49,12 +49,13 @@ def _static(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 class _Recommender:
     """Static inputs of the recommender, prepared once for all micro-batches."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, work: str):
+    def __init__(self, spark: SparkSession, tables_dir: str):
         ratings, self.interactions, self.movies, self.uf, self.mf = _static(
             spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
         )
         self.ratings = ratings
-        self.counts = materialize(rating_counts(ratings), os.path.join(work, "rating_counts"))
+        # computed afresh on every start, so a restart sees the current ratings
+        self.counts = cut(rating_counts(ratings), "rating_counts")
         self.hot = movie_hot_keys(self.counts)
 
     def __call__(self, likes: DataFrame, key: str) -> DataFrame:
@@ -90,7 +91,7 @@ def live_recommendations_stream(
 ) -> DataFrame:
     """session_id, rank, movieId, title, rating, recomputed for every session a batch touches."""
     out = out_dir or new_output_dir(spark, "live_recommendations")
-    rec = _Recommender(spark, tables_dir, os.path.join(out, "static"))
+    rec = _Recommender(spark, tables_dir)
     events = read_stream(spark, table_path(tables_dir, "like_events"), SCHEMAS["like_events"], max_files_per_trigger)
     recs_root, touched_root = os.path.join(out, "recommendations"), os.path.join(out, "touched")
 
@@ -123,7 +124,7 @@ def recommend_requests_stream(
     Rejected bodies are recorded under ``out_dir/rejected`` with their error.
     """
     out = out_dir or new_output_dir(spark, "recommend_stream")
-    rec = _Recommender(spark, tables_dir, os.path.join(out, "static"))
+    rec = _Recommender(spark, tables_dir)
     requests = read_stream(spark, table_path(tables_dir, "rec_requests"), SCHEMAS["rec_requests"], max_files_per_trigger)
     recs_root, rejected_root = os.path.join(out, "recommendations"), os.path.join(out, "rejected")
 
