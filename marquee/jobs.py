@@ -431,8 +431,7 @@ def movie_details(spark: SparkSession, tables_dir: str, base_url: str = POSTER_B
 def _title_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> srch.TextIndex:
     (movies,) = _t(spark, tables_dir, "movies")
     path = os.path.join(_out(spark, out_dir, "title_index"), "index")
-    srch.TextIndex.build(movies, "movieId", "title").save(path)
-    return srch.TextIndex.load(spark, path, "movieId")
+    return srch.TextIndex.build(movies, "movieId", "title", path)
 
 
 def build_title_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -476,8 +475,7 @@ def search_documents(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """request_id, rank, doc_id, score: the same search over the documents corpus."""
     queries, docs = _t(spark, tables_dir, "search_queries", "documents")
     path = os.path.join(_out(spark, out_dir, "document_index"), "index")
-    srch.TextIndex.build(docs, "doc_id", "text").save(path)
-    index = srch.TextIndex.load(spark, path, "doc_id")
+    index = srch.TextIndex.build(docs, "doc_id", "text", path)
     return srch.search(queries, index)
 
 

@@ -133,3 +133,16 @@ def cut(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the session's default parallelism.
+
+    A small table stored as one file with one row group is read by a single
+    task; before CPU-heavy per-row work (tokenizing long texts) it is
+    repartitioned. Inputs already split into enough partitions pass unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
