@@ -223,20 +223,17 @@ def unlike_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.fold_likes(clicks)
 
 
-def merge_liked_lists(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1
-) -> DataFrame:
-    """The stored liked-list table after merging all click events.
+def merge_liked_lists(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored liked-list table at ``out_dir`` after merging the click events.
 
-    The events are merged in ``batches`` slices (by seq) to exercise the merge;
-    the result does not depend on the split.
+    Running it again with the same ``out_dir`` merges the events again, which
+    changes nothing; new event files merge the same way.
     """
     from marquee.plans.likes import LikedListStore
 
     (events,) = _t(spark, tables_dir, "like_events")
     store = LikedListStore(spark, _out(spark, out_dir, "liked_lists"))
-    for i in range(batches):
-        store.merge(events.where(F.pmod(F.col("seq"), F.lit(batches)) == i))
+    store.merge(events)
     return store.lists()
 
 
@@ -321,17 +318,11 @@ def ingest_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return materialize(valid, os.path.join(out, "ratings"))
 
 
-def upsert_latest_ratings(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1
-) -> DataFrame:
-    """The current rating of every (user, movie), merged into a stored table."""
+def upsert_latest_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current rating of every (user, movie), merged into the stored table at ``out_dir``."""
     (ratings,) = _t(spark, tables_dir, "ratings")
     table = VersionedTable(spark, _out(spark, out_dir, "latest_ratings"))
-    current = table.read()
-    for i in range(batches):
-        batch = ratings.where(F.pmod(F.xxhash64("userId", "movieId", "rated_at"), F.lit(batches)) == i)
-        current = table.write(rt.merge_latest_ratings(current, batch))
-    return current
+    return table.write(rt.merge_latest_ratings(table.read(), ratings))
 
 
 def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,17 +331,11 @@ def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _approx_movie_raters(ratings)
 
 
-def land_metadata_responses(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, batches: int = 1
-) -> DataFrame:
-    """The landed table: current response per (tmdbId, endpoint), merged in batches."""
+def land_metadata_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The landed table at ``out_dir``: current response per (tmdbId, endpoint)."""
     (responses,) = _t(spark, tables_dir, "metadata_responses")
     table = VersionedTable(spark, _out(spark, out_dir, "landed_metadata"))
-    current = table.read()
-    for i in range(batches):
-        batch = responses.where(F.pmod(F.xxhash64("tmdbId", "endpoint", "fetched_at"), F.lit(batches)) == i)
-        current = table.write(meta.merge_responses(current, batch))
-    return current
+    return table.write(meta.merge_responses(table.read(), responses))
 
 
 def metadata_fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

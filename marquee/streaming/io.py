@@ -9,13 +9,14 @@ the latest row per key.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.topk import top_k
-from marquee.storage import list_dirs
+from marquee.storage import exists, list_dirs
 
 
 def read_stream(
@@ -35,21 +36,34 @@ def read_stream(
     return reader.parquet(path)
 
 
-def batch_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={batch_id:012d}")
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the same batch replaces them."""
-    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
+    """Write one micro-batch's rows under ``root/batch=<id>/attempt=<uuid>``.
+
+    A batch replayed after a restart is skipped when an earlier attempt of it
+    completed; otherwise the new attempt goes to a folder of its own, so no
+    earlier file is ever replaced. Readers keep one attempt per batch.
+    """
+    spark = df.sparkSession
+    batch_dir = os.path.join(root, f"batch={batch_id:012d}")
+    for name in list_dirs(spark, batch_dir):
+        if exists(spark, os.path.join(batch_dir, name, "_SUCCESS")):
+            return
+    df.write.parquet(os.path.join(batch_dir, f"attempt={uuid.uuid4().hex[:12]}"))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All rows written by ``write_batch`` under ``root`` with their ``batch`` id."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType(), True)])
+    """All rows written by ``write_batch`` under ``root`` with their ``batch`` id.
+
+    When two attempts of a batch both completed, only the first (by name) counts.
+    """
+    full = T.StructType(
+        list(schema.fields) + [T.StructField("batch", T.LongType(), True), T.StructField("attempt", T.StringType(), True)]
+    )
     if not list_dirs(spark, root):
-        return spark.createDataFrame([], full)
-    return spark.read.schema(full).option("basePath", root).parquet(root)
+        return spark.createDataFrame([], full).drop("attempt")
+    rows = spark.read.schema(full).option("basePath", root).parquet(root)
+    first = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
