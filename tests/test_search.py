@@ -78,3 +78,16 @@ def test_matching_equals_a_naive_scan(spark, data_root):
     for r in queries.collect():
         assert got.get(r["request_id"], {}) == _naive(titles, r["q"]), r["q"]
 
+
+
+def test_salted_matching_equals_plain_matching(spark, data_root):
+    from marquee.operators.search import hot_terms
+
+    movies = spark.read.parquet(str(data_root / "odd" / "movies.parquet"))
+    queries = spark.read.parquet(str(data_root / "odd" / "search_queries.parquet"))
+    index = TextIndex.build(movies, "movieId", "title")
+    plain = sorted(map(tuple, match_phrase_prefix(queries, index).collect()))
+    index.hot = hot_terms(index.postings, rows_per_bucket=5)
+    assert index.hot.count() > 0
+    salted = sorted(map(tuple, match_phrase_prefix(queries, index).collect()))
+    assert salted == plain
