@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.skew import hot_keys, hot_keys_from_counts, salted_join
+from marquee.operators.skew import AUTO, hot_keys, hot_keys_from_counts, salted_join
 from marquee.operators.topk import top_k
 from marquee.storage import cut
 
@@ -33,11 +33,16 @@ def movie_raters(counts: DataFrame) -> DataFrame:
     return counts.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
 
 
-def movie_hot_keys(counts: DataFrame, rows_per_bucket: int = 2_000_000, raters: DataFrame | None = None) -> DataFrame:
-    """Movies rated by more users than ``rows_per_bucket``, with their bucket counts."""
+def movie_hot_keys(
+    counts: DataFrame,
+    rows_per_bucket: int = 2_000_000,
+    raters: DataFrame | None = None,
+    total_rows: int | None = None,
+) -> DataFrame | None:
+    """Movies rated by more users than ``rows_per_bucket``, with their bucket counts; None if none."""
     if raters is None:
         raters = movie_raters(counts)
-    return hot_keys_from_counts(raters, "movieId", "raters", rows_per_bucket=rows_per_bucket)
+    return hot_keys_from_counts(raters, "movieId", "raters", rows_per_bucket=rows_per_bucket, total_rows=total_rows)
 
 
 def overlap_join_rows(likes: DataFrame, raters: DataFrame) -> int:
@@ -47,7 +52,7 @@ def overlap_join_rows(likes: DataFrame, raters: DataFrame) -> int:
 
 
 def ratings_of_liked(
-    ratings: DataFrame, likes: DataFrame, key: str = "request_id", hot: DataFrame | None = None
+    ratings: DataFrame, likes: DataFrame, key: str = "request_id", hot: DataFrame | None | str = AUTO
 ) -> DataFrame:
     """key, userId, movieId: one row per ratings row on a movie the visitor liked.
 
@@ -55,7 +60,7 @@ def ratings_of_liked(
     row gives one output row per stored copy.
     """
     rated = ratings.select("userId", "movieId")
-    if hot is None:
+    if hot is AUTO:
         hot = hot_keys(rated, "movieId")
     joined = salted_join(rated, likes.select(key, "movieId"), "movieId", ["userId"], hot)
     return joined.select(key, "userId", "movieId")
@@ -66,7 +71,7 @@ def user_overlap(
     likes: DataFrame,
     key: str = "request_id",
     counts: DataFrame | None = None,
-    hot: DataFrame | None = None,
+    hot: DataFrame | None | str = AUTO,
 ) -> DataFrame:
     """key, userId, common_likes: ratings rows of every user on the liked movies.
 
@@ -75,7 +80,7 @@ def user_overlap(
     """
     if counts is None:
         counts = rating_counts(ratings)
-    if hot is None:
+    if hot is AUTO:
         hot = movie_hot_keys(counts)
     joined = salted_join(counts, likes.select(key, "movieId"), "movieId", ["userId"], hot)
     return joined.groupBy(key, "userId").agg(F.sum("n").cast("long").alias("common_likes"))
@@ -103,8 +108,9 @@ def top_neighbors(
     n_neighbors: int = 3,
     heavy_sizes: tuple[int, ...] = (100, 1000, 10000),
     exclude_self: bool = False,
-    hot: DataFrame | None = None,
+    hot: DataFrame | None | str = AUTO,
     raters: DataFrame | None = None,
+    count_rows: int | None = None,
     direct_rows: int = 5_000_000,
     direct_factor: float = 4.0,
 ) -> DataFrame:
@@ -141,7 +147,8 @@ def top_neighbors(
 
     if raters is None:
         raters = movie_raters(counts)
-    count_rows = int(raters.agg(F.sum("raters")).first()[0] or 0)
+    if count_rows is None:
+        count_rows = int(raters.agg(F.sum("raters")).first()[0] or 0)
     direct_limit = max(direct_rows, direct_factor * count_rows)
     totals = None
 

@@ -27,6 +27,8 @@ from marquee.storage import cut
 
 BUCKETS = "_buckets"
 SALT = "_salt"
+# pass as ``hot`` to have an operator find the hot keys itself
+AUTO = "auto"
 
 
 def hot_keys(
@@ -35,11 +37,12 @@ def hot_keys(
     rows_per_bucket: int = 2_000_000,
     max_buckets: int = 4096,
     max_hot_keys: int = 200_000,
-) -> DataFrame:
+) -> DataFrame | None:
     """key, _buckets for every key of ``df`` with more than ``rows_per_bucket`` rows.
 
     The table is written to the shared folder (one pass over ``df``) and
-    holds at most ``max_hot_keys`` rows, so it is safe to broadcast.
+    holds at most ``max_hot_keys`` rows, so it is safe to broadcast. None
+    when no key is hot.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     return hot_keys_from_counts(counts, key, "_n", rows_per_bucket, max_buckets, max_hot_keys)
@@ -52,8 +55,15 @@ def hot_keys_from_counts(
     rows_per_bucket: int = 2_000_000,
     max_buckets: int = 4096,
     max_hot_keys: int = 200_000,
-) -> DataFrame:
-    """As ``hot_keys`` from a table of (key, row count) already computed."""
+    total_rows: int | None = None,
+) -> DataFrame | None:
+    """As ``hot_keys`` from a table of (key, row count) already computed.
+
+    With ``total_rows`` (the sum of the counts) at most ``rows_per_bucket``,
+    no key can be hot and no job runs.
+    """
+    if total_rows is not None and total_rows <= rows_per_bucket:
+        return None
     counts = counts.select(key, F.col(count_col).alias("_n"))
     threshold = rows_per_bucket
     while True:
@@ -63,6 +73,8 @@ def hot_keys_from_counts(
         )
         hot = cut(hot, "hot_keys")
         n_hot = hot.count()
+        if n_hot == 0:
+            return None
         if n_hot <= max_hot_keys:
             return hot
         threshold *= math.ceil(n_hot / max_hot_keys) + 1
@@ -73,17 +85,20 @@ def salted_join(
     small: DataFrame,
     key: str,
     spread_by: Sequence[str],
-    hot: DataFrame,
+    hot: DataFrame | None,
     how: str = "inner",
 ) -> DataFrame:
     """``large.join(small, key, how)`` with hot keys split into buckets.
 
     ``spread_by`` names columns of ``large`` whose hash picks a row's bucket;
     they should vary within a hot key (for example the user of a rating).
-    ``how`` may be ``inner`` or ``left`` (rows of ``large`` kept).
+    ``how`` may be ``inner`` or ``left`` (rows of ``large`` kept). Without
+    hot keys (``hot`` None) it is the plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError("salted_join supports inner and left joins")
+    if hot is None:
+        return large.join(small, key, how)
     hb = F.broadcast(hot)
     big = large.join(hb, key, "left").withColumn(
         SALT,
