@@ -9,8 +9,8 @@ The replay needs no per-session loop. Per (session, movie) with d = +1 for a
 like and -1 for an unlike, the number of surviving copies is
 ``n = sum(d) - least(0, min(running sum of d))`` (an unlike below zero is a
 no-op), and since unlikes remove the oldest copies the survivors are the ``n``
-latest likes. Window functions over (session, movie) compute this; the list
-order is then the seq order of the surviving likes.
+latest likes. Running sums come from window functions over blocks of seqs
+plus per-block offsets; the list order is the seq order of the survivors.
 """
 
 from __future__ import annotations
@@ -46,27 +46,70 @@ def clean_like_events(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clicks, quarantine.select(*cols, "reason")
 
 
-def fold_likes(clicks: DataFrame, key: str = "session_id") -> DataFrame:
+def _blocked_prefix(
+    rows: DataFrame, keys: list[str], order: str, block: F.Column, values: dict[str, F.Column]
+) -> DataFrame:
+    """``rows`` plus, for each named value, its running sum over ``keys`` in ``order``.
+
+    The running sum is computed in two levels so no window spans a whole
+    group: within each block of the order (a bounded group), and across the
+    blocks of a group (one row per block). A group holding a large share of
+    all rows is then spread over many tasks.
+    """
+    within = Window.partitionBy(*keys, "_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.withColumn("_blk", block)
+    for name, v in values.items():
+        out = out.withColumn(f"_{name}_in", F.sum(v).over(within))
+    per_block = out.groupBy(*keys, "_blk").agg(*[F.sum(v).alias(f"_{n}_blk") for n, v in values.items()])
+    before = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_block.select(
+        *keys, "_blk", *[F.coalesce(F.sum(f"_{n}_blk").over(before), F.lit(0)).alias(f"_{n}_pre") for n in values]
+    )
+    out = out.join(offsets, [*keys, "_blk"])
+    for name in values:
+        out = out.withColumn(name, F.col(f"_{name}_pre") + F.col(f"_{name}_in")).drop(f"_{name}_pre", f"_{name}_in")
+    return out.drop("_blk")
+
+
+def fold_likes(
+    clicks: DataFrame, key: str = "session_id", block_size: int = 4096, max_window_rows: int | None = 1_000_000
+) -> DataFrame:
     """key, pos, movieId: the final liked list of every session, pos from 1.
 
     ``clicks`` holds cleaned clicks (key, seq, action, movieId) with one row
     per (key, seq). Sessions whose list ends empty give no rows.
+
+    When some session has more than ``max_window_rows`` clicks (one cheap
+    aggregate finds out; None skips the check and always blocks), running
+    sums and positions are computed in blocks of ``block_size`` consecutive
+    seqs, so even a session holding a large share of all clicks is spread
+    over many tasks; otherwise plain windows over each session suffice.
     """
     d = F.when(F.col("action") == "like", F.lit(1)).otherwise(F.lit(-1))
-    by_movie = Window.partitionBy(key, "movieId")
-    running = by_movie.orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later = by_movie.orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
-    steps = clicks.select(key, "seq", "movieId", "action", d.alias("d")).withColumn(
-        "_rs", F.sum("d").over(running)
-    ).withColumn(
-        "_likes_after", F.coalesce(F.sum(F.when(F.col("d") == 1, 1).otherwise(0)).over(later), F.lit(0))
-    )
-    counted = steps.withColumn(
-        "_n", F.sum("d").over(by_movie) - F.least(F.lit(0), F.min("_rs").over(by_movie))
+    is_like = F.when(F.col("action") == "like", F.lit(1)).otherwise(F.lit(0))
+    steps = clicks.select(key, "seq", "movieId", d.alias("d"), is_like.alias("is_like"))
+    blocked = True
+    if max_window_rows is not None:
+        longest = clicks.groupBy(key).count().agg(F.max("count")).first()[0]
+        blocked = (longest or 0) > max_window_rows
+    pair = [key, "movieId"]
+    if blocked:
+        block = F.floor(F.col("seq") / F.lit(block_size))
+        running = _blocked_prefix(steps, pair, "seq", block, {"rs": F.col("d"), "likes_upto": F.col("is_like")})
+    else:
+        upto = Window.partitionBy(*pair).orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        running = steps.withColumn("rs", F.sum("d").over(upto)).withColumn("likes_upto", F.sum("is_like").over(upto))
+    per_pair = running.groupBy(*pair).agg(
+        (F.sum("d") - F.least(F.lit(0), F.min("rs"))).alias("_n"), F.sum("is_like").alias("_likes")
     )
-    survivors = counted.where((F.col("d") == 1) & (F.col("_likes_after") < F.col("_n")))
-    pos = F.row_number().over(Window.partitionBy(key).orderBy("seq"))
-    return survivors.select(key, pos.cast("int").alias("pos"), "movieId")
+    survivors = running.join(per_pair, pair).where(
+        (F.col("d") == 1) & (F.col("_likes") - F.col("likes_upto") < F.col("_n"))
+    ).select(key, "seq", "movieId")
+    if blocked:
+        positioned = _blocked_prefix(survivors, [key], "seq", block, {"pos": F.lit(1)})
+    else:
+        positioned = survivors.withColumn("pos", F.row_number().over(Window.partitionBy(key).orderBy("seq")))
+    return positioned.select(key, F.col("pos").cast("int"), "movieId")
 
 
 def liked_lists(folded: DataFrame, sessions: DataFrame, key: str = "session_id") -> DataFrame:

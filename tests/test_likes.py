@@ -88,3 +88,16 @@ def test_unlike_by_title_removes_the_first_movie_with_that_title(spark):
     clicks, _ = lk.clean_like_events(_events(spark, rows))
     retargeted = lk.retarget_unlikes(clicks, lk.title_targets(movies, links))
     assert _lists(lk.fold_likes(retargeted)) == {1: [6]}
+
+
+def test_blocked_fold_equals_replay_across_many_blocks(spark):
+    from marquee.operators.likes import fold_likes
+
+    rng = random.Random(3)
+    # one long made-up session spanning many blocks, plus short ones
+    rows = [(1, q, rng.choice(["like", "like", "unlike"]), rng.randint(1, 5)) for q in range(1, 400)]
+    rows += [(2, q, "like", 9) for q in (1, 2)] + [(3, 1, "unlike", 4)]
+    clicks, _ = lk.clean_like_events(_events(spark, rows))
+    for block in (1, 7, 64, 4096):
+        assert _lists(fold_likes(clicks, block_size=block, max_window_rows=None)) == brute_force(rows), block
+    assert _lists(fold_likes(clicks, max_window_rows=10)) == brute_force(rows)
