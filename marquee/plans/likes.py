@@ -1,10 +1,13 @@
 """A stored table of liked lists, merged batch by batch from raw click events.
 
-The table has one row per session: ``session_id, liked_movies, last_seq`` and
-the session's cleaned click log ``clicks`` (seq, action, movieId). Keeping the
-log is what lets a late click (one whose seq is below clicks already merged)
-take its place by seq: the touched sessions' lists are replayed from their
-full logs, while untouched sessions are carried over unchanged.
+The store keeps two versioned tables: ``clicks`` (session_id, seq, action,
+movieId), the cleaned click log in long form, and ``lists`` (session_id,
+liked_movies, last_seq). Keeping the log is what lets a late click (one whose
+seq is below clicks already merged) take its place by seq: the sessions a
+batch touches are replayed from their full logs with the distributed fold,
+while untouched sessions are carried over unchanged. The log is never held
+as one value per session, so a very long session is no harder than many
+short ones.
 
 Merging a batch twice changes nothing, because clicks are keyed by
 (session_id, seq) and ``last_seq`` is a maximum.
@@ -12,6 +15,8 @@ Merging a batch twice changes nothing, because clicks are keyed by
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,11 +24,13 @@ from marquee.operators import likes as lk
 from marquee.storage import VersionedTable
 
 LIST_COLUMNS = ["session_id", "liked_movies", "last_seq"]
+CLICK_COLUMNS = ["session_id", "seq", "action", "movieId"]
 
 
 class LikedListStore:
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
+        self.clicks = VersionedTable(spark, os.path.join(path, "clicks"))
+        self.table = VersionedTable(spark, os.path.join(path, "lists"))
 
     def lists(self) -> DataFrame | None:
         """session_id, liked_movies, last_seq of the newest version."""
@@ -31,36 +38,30 @@ class LikedListStore:
         return None if t is None else t.select(*LIST_COLUMNS)
 
     def merge(self, events: DataFrame) -> DataFrame:
-        """Merge raw like events into the table; returns the new version."""
-        return self.table.write(merge_lists(self.table.read(), events))
+        """Merge raw like events into the store; returns the new lists."""
+        all_clicks, lists = merge_lists(self.clicks.read(), self.table.read(), events)
+        self.clicks.write(all_clicks)
+        return self.table.write(lists)
 
 
-def merge_lists(stored: DataFrame | None, events: DataFrame) -> DataFrame:
-    """The full table (with click logs) after merging raw ``events`` into ``stored``."""
-    clicks_b, _ = lk.clean_like_events(events)
-    clicks_b = clicks_b.select("session_id", "seq", "action", "movieId")
+def merge_lists(
+    stored_clicks: DataFrame | None, stored_lists: DataFrame | None, events: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """(clicks, lists) after merging raw ``events`` into the stored tables."""
+    batch_clicks, _ = lk.clean_like_events(events)
+    batch_clicks = batch_clicks.select(*CLICK_COLUMNS)
     last_b = lk.session_last_seq(events)
-    if stored is None:
-        touched_clicks = clicks_b
-        sessions = last_b
-        rest = None
+    clicks = batch_clicks if stored_clicks is None else stored_clicks.select(*CLICK_COLUMNS).unionByName(batch_clicks)
+    clicks = clicks.dropDuplicates(["session_id", "seq"])
+    touched = last_b.select("session_id")
+    if stored_lists is None:
+        sessions, rest = last_b, None
     else:
-        touched = last_b.select("session_id")
-        old = stored.join(touched, "session_id", "left_semi")
-        rest = stored.join(touched, "session_id", "left_anti")
-        old_clicks = old.select("session_id", F.explode("clicks").alias("c")).select("session_id", "c.*")
-        touched_clicks = old_clicks.unionByName(clicks_b).dropDuplicates(["session_id", "seq"])
-        sessions = (
-            last_b.join(old.select("session_id", F.col("last_seq").alias("_old")), "session_id", "left")
-            .select("session_id", F.greatest("last_seq", "_old").alias("last_seq"))
+        old = stored_lists.join(touched, "session_id", "left_semi")
+        rest = stored_lists.join(touched, "session_id", "left_anti").select(*LIST_COLUMNS)
+        sessions = last_b.join(old.select("session_id", F.col("last_seq").alias("_old")), "session_id", "left").select(
+            "session_id", F.greatest("last_seq", "_old").alias("last_seq")
         )
-    folded = lk.fold_likes(touched_clicks)
-    lists = lk.liked_lists(folded, sessions)
-    logs = touched_clicks.groupBy("session_id").agg(
-        F.array_sort(F.collect_list(F.struct("seq", "action", "movieId"))).alias("clicks")
-    )
-    empty_log = F.array().cast("array<struct<seq:bigint,action:string,movieId:bigint>>")
-    fresh = lists.join(logs, "session_id", "left").select(
-        *LIST_COLUMNS, F.coalesce(F.col("clicks"), empty_log).alias("clicks")
-    )
-    return fresh if rest is None else rest.select(*fresh.columns).unionByName(fresh)
+    replayed = lk.fold_likes(clicks.join(touched, "session_id", "left_semi"))
+    fresh = lk.liked_lists(replayed, sessions)
+    return clicks, fresh if rest is None else rest.unionByName(fresh)

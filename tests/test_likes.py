@@ -7,7 +7,6 @@ import random
 from pyspark.sql import functions as F
 
 from marquee.operators import likes as lk
-from marquee.plans.likes import merge_lists
 
 EVENTS = "session_id bigint, seq bigint, ts timestamp, received_at timestamp, action string, movieId bigint"
 
@@ -63,18 +62,20 @@ def test_cleaning_normalizes_and_quarantines(spark):
     assert reasons == [(3, "unknown action"), (4, "unknown action"), (5, "missing movieId")]
 
 
-def test_merges_in_any_split_and_twice_equal_the_batch_fold(spark):
+def test_merges_in_any_split_and_twice_equal_the_batch_fold(spark, tmp_path):
+    from marquee.plans.likes import LikedListStore
+
     rng = random.Random(11)
     rows = [(s, q, rng.choice(["like", "unlike", "LIKE", "view"]), rng.randint(1, 3))
             for s in range(10) for q in rng.sample(range(1, 60), 12)]
     events = _events(spark, rows)
     clicks, _ = lk.clean_like_events(events)
     expected = _lists(lk.fold_likes(clicks))
-    stored = None
-    # late batch first: higher seqs merged before lower ones
+    store = LikedListStore(spark, str(tmp_path / "store"))
+    # late batch first: higher seqs merged before lower ones, and one batch twice
     for part in [F.col("seq") > 40, F.col("seq") <= 20, (F.col("seq") > 20) & (F.col("seq") <= 40), F.col("seq") <= 20]:
-        stored = spark.createDataFrame(merge_lists(stored, events.where(part)).collect(),
-                                       merge_lists(None, events.limit(0)).schema)
+        store.merge(events.where(part))
+    stored = store.lists()
     got = {r["session_id"]: list(r["liked_movies"]) for r in stored.collect() if r["liked_movies"]}
     assert got == expected
     last = {r["session_id"]: r["last_seq"] for r in stored.collect()}
