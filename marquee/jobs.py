@@ -106,7 +106,8 @@ def _recommend_requests(
     spark: SparkSession, requests: DataFrame, tables_dir: str, dedupe: bool = False
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(recommendations, rejected, parsed) for a DataFrame of raw request bodies."""
-    parsed = _parse_like_requests(requests)
+    # parsed once: the rejects and the liked lists are both read from it
+    parsed = cut(_parse_like_requests(requests), "parsed_requests")
     rejected = parsed.where(F.col("error").isNotNull()).select("request_id", "error")
     ratings, interactions, movies, uf, mf = _t(
         spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
