@@ -30,7 +30,7 @@ from marquee.sources import ratings as rt
 from marquee.sources.records import export_records, import_records, json_lines
 from marquee.sources.requests import liked_pairs, parse_like_requests as _parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, scan_ratings as _scan_ratings
-from marquee.storage import VersionedTable, cut, materialize, new_output_dir
+from marquee.storage import VersionedTable, cut, exists, materialize, new_output_dir
 
 POSTER_BASE = dt.DEFAULT_POSTER_BASE
 
@@ -414,15 +414,18 @@ def movie_details(spark: SparkSession, tables_dir: str, base_url: str = POSTER_B
 # search
 
 
-def _title_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> srch.TextIndex:
+def _title_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> srch.TextIndex:
+    """The title index at ``index_dir`` when one was written there, else a new one built there."""
+    if index_dir is not None and exists(spark, os.path.join(index_dir, "vocabulary", "_SUCCESS")):
+        return srch.TextIndex.load(spark, index_dir, "movieId")
     (movies,) = _t(spark, tables_dir, "movies")
-    path = os.path.join(_out(spark, out_dir, "title_index"), "index")
+    path = index_dir or os.path.join(new_output_dir(spark, "title_index"), "index")
     return srch.TextIndex.build(movies, "movieId", "title", path)
 
 
-def build_title_index(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def build_title_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
     """Postings (term, movieId, pos, dl) of all titles; vocabulary written beside them."""
-    return _title_index(spark, tables_dir, out_dir).postings.select("term", "movieId", "pos", "dl")
+    return _title_index(spark, tables_dir, index_dir).postings.select("term", "movieId", "pos", "dl")
 
 
 def title_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -433,28 +436,34 @@ def title_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vocabulary(build_index(movies, "movieId", "title"), "movieId")
 
 
-def expand_prefix(spark: SparkSession, tables_dir: str, max_expansions: int = 10) -> DataFrame:
+def expand_prefix(
+    spark: SparkSession, tables_dir: str, max_expansions: int = 10, index_dir: str | None = None
+) -> DataFrame:
     """request_id, exp_rank, term: expansions of every query's last token."""
     (queries,) = _t(spark, tables_dir, "search_queries")
-    return srch.expansions_for(queries, _title_index(spark, tables_dir), max_expansions)
+    return srch.expansions_for(queries, _title_index(spark, tables_dir, index_dir), max_expansions)
 
 
-def match_phrase_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def match_phrase_prefix(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
     """request_id, movieId, tf: titles matching every query."""
     (queries,) = _t(spark, tables_dir, "search_queries")
-    return srch.match_phrase_prefix(queries, _title_index(spark, tables_dir))
+    return srch.match_phrase_prefix(queries, _title_index(spark, tables_dir, index_dir))
 
 
-def score_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_hits(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
     """request_id, movieId, score: BM25 of every matching title."""
     (queries,) = _t(spark, tables_dir, "search_queries")
-    return srch.score_hits(queries, _title_index(spark, tables_dir))
+    return srch.score_hits(queries, _title_index(spark, tables_dir, index_dir))
+
 
+def search_titles(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """request_id, rank, movieId, title, genres: first page of hits per query.
 
-def search_titles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """request_id, rank, movieId, title, genres: first page of hits per query."""
+    Loads the title index from ``index_dir`` when one was built there, else
+    builds it first. Queries without tokens are skipped without error.
+    """
     queries, movies = _t(spark, tables_dir, "search_queries", "movies")
-    return srch.search_titles(queries, _title_index(spark, tables_dir, out_dir), movies)
+    return srch.search_titles(queries, _title_index(spark, tables_dir, index_dir), movies)
 
 
 def search_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

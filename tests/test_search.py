@@ -91,3 +91,14 @@ def test_salted_matching_equals_plain_matching(spark, data_root):
     assert index.hot.count() > 0
     salted = sorted(map(tuple, match_phrase_prefix(queries, index).collect()))
     assert salted == plain
+
+
+def test_search_job_loads_a_prebuilt_index(spark, data_root, tmp_path):
+    from marquee import jobs
+
+    tables = str(data_root / "sf0.01")
+    index_dir = str(tmp_path / "index")
+    first = sorted(map(tuple, jobs.search_titles(spark, tables, index_dir=index_dir).collect()))
+    built = sorted(p.name for p in (tmp_path / "index").iterdir())
+    second = sorted(map(tuple, jobs.search_titles(spark, tables, index_dir=index_dir).collect()))
+    assert first == second and "postings" in built and "vocabulary" in built
