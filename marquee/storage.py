@@ -24,10 +24,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` from the session. When it is unset and the
-    session runs in local mode, a fresh folder is made and registered as the
-    session's checkpoint folder; on a cluster an unset value is an error,
-    because a machine-local folder would not survive the loss of its host.
+    Reads ``spark.checkpoint.dir`` from the session, then the context's
+    checkpoint folder. When neither is set and the session runs in local
+    mode, a fresh folder is made and registered as the context's checkpoint
+    folder; on a cluster an unset value is an error, because a machine-local
+    folder would not survive the loss of its host.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
@@ -40,10 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
             f"set {CHECKPOINT_CONF} to a folder shared by all executors; "
             "jobs write their tables and checkpoints there"
         )
-    path = tempfile.mkdtemp(prefix="marquee-")
-    spark.conf.set(CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    # a core setting cannot change on a running session; register the folder
+    # as the context's checkpoint folder instead, where later calls find it
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:
