@@ -6,8 +6,8 @@ them. A text is scored word by word: a known word adds its log frequencies;
 an unseen one is looked up by its longest n-grams first, then by shorter and
 shorter ones, and adds the mean of the first length that has any known.
 
-Words are runs of letters, lower-cased. Each distinct token of a text is
-scored once and remembered, so scoring is a table look-up per token.
+Words are runs of letters, lower-cased. The distinct words of a batch of
+texts are scored once each, and every text then adds up table rows.
 """
 
 from __future__ import annotations
@@ -22,8 +22,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.words import WordCache
-
 LETTERS = re.compile(r"[^\W\d_]+")
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 20_000
@@ -36,26 +34,35 @@ class LanguageModel:
     """Per word and per n-gram, one log frequency for each language."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    ngrams: dict[str, np.ndarray]
+    words: dict[str, tuple[float, ...]]
+    ngrams: dict[str, tuple[float, ...]]
 
-    def score(self, word: str) -> np.ndarray:
+    def score(self, word: str) -> tuple[float, ...]:
         """Log frequencies of a lower-case word, by the longest known units."""
         if (known := self.words.get(word)) is not None:
             return known
         padded = f"<{word}>"
         for length in NGRAMS:
-            grams = [padded[i : i + length] for i in range(len(padded) - length + 1)]
+            grams = (padded[i : i + length] for i in range(len(padded) - length + 1))
             if found := [self.ngrams[gram] for gram in grams if gram in self.ngrams]:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages))
+                return tuple(sum(column) / len(found) for column in zip(*found, strict=True))
+        return (0.0,) * len(self.languages)
+
+    def score_token(self, token: str) -> tuple[float, ...]:
+        """Summed log frequencies of a token's words, and how many it has."""
+        words = LETTERS.findall(token.lower())
+        if len(words) == 1:
+            return *self.score(words[0]), 1.0
+        return tuple(map(sum, zip(*((*self.score(word), 1.0) for word in words), strict=True))) or (
+            (0.0,) * (len(self.languages) + 1)
+        )
 
 
-def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ...]]:
     """Smoothed log relative frequencies, per column."""
     units, table = list(counts), np.array(list(counts.values()), float)
     logs = np.log(table + 0.5) - np.log(table.sum(axis=0) + 0.5 * len(units))
-    return dict(zip(units, logs, strict=True))
+    return dict(zip(units, map(tuple, logs.tolist()), strict=True))
 
 
 def train_languages(
@@ -105,6 +112,13 @@ def train_languages(
     return LanguageModel(languages, _log_frequencies(words) if words else {}, logs)
 
 
+def _best(languages: list[str], logs: np.ndarray, n_words: float) -> tuple[str, float]:
+    """The likeliest language and its posterior probability."""
+    if not n_words or not languages:
+        return UNDETERMINED, 0.0
+    return languages[int(logs.argmax())], float(1 / np.exp(logs - logs.max()).sum())
+
+
 def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; the score is the language's posterior probability.
 
@@ -116,29 +130,22 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        n_languages = len(model.languages)
-
-        def score(token: str) -> np.ndarray | None:
-            """Summed log frequencies of a token's words; None if it has no letter."""
-            words = LETTERS.findall(token.lower())
-            return np.sum([model.score(word) for word in words], axis=0) if words else None
-
-        known = WordCache(score, 300_000)
         for batch in batches:
-            langs, scores = [], []
-            for text in batch.column(1).to_pylist():
-                found = [s for s in map(known.__getitem__, (text or "").split()) if s is not None]
-                if not found or not n_languages:
-                    langs.append(UNDETERMINED)
-                    scores.append(0.0)
-                    continue
-                total = np.sum(found, axis=0)
-                chances = np.exp(total - total.max())
-                langs.append(model.languages[int(total.argmax())])
-                scores.append(float(1 / chances.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                ["doc_id", "lang_pred", "score"],
-            )
+            for start in range(0, len(batch), 2000):
+                rows = batch.slice(start, 2000)
+                texts = [(text or "").split() for text in rows.column(1).to_pylist()]
+                place: dict[str, int] = {}
+                where = [[place.setdefault(token, len(place)) for token in text] for text in texts]
+                table = np.array([model.score_token(token) for token in place]).reshape(len(place), -1)
+                sums = [table[at].sum(axis=0) if at else np.zeros(len(model.languages) + 1) for at in where]
+                found = [_best(model.languages, total[:-1], total[-1]) for total in sums]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        rows.column(0),
+                        pa.array([lang for lang, _ in found], pa.string()),
+                        pa.array([score for _, score in found], pa.float64()),
+                    ],
+                    ["doc_id", "lang_pred", "score"],
+                )
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")

@@ -9,7 +9,6 @@ with the weights, through the logistic function.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,22 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import WordCache, hash_words, scramble, word_hashes
+from marquee.llm.words import BY_KIND, run_codes, scramble
 
 SLOT_BITS = 18
 MAX_TRAINING_DOCS = 10_000
 EPOCHS = 2
-UNIT = re.compile(r"\w+|[^\w\s]+")
 
 
-def features(text: str | None, cache: WordCache) -> tuple[np.ndarray, np.ndarray]:
+def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Slots and values of a text's vector; slot 0 is the constant term."""
-    units = hash_words(UNIT.findall(text or ""), cache)
+    units = run_codes(text or b"", BY_KIND)
     pairs = scramble(units[:-1] * np.uint64(3) + units[1:])
-    grams = np.concatenate([units, pairs]) >> np.uint64(64 - SLOT_BITS)
-    slots, counts = np.unique(grams, return_counts=True)
-    values = np.sqrt(counts)
-    return np.append(slots, np.uint64(0)).astype(np.int64), np.append(values / max(1.0, np.linalg.norm(values)), 1.0)
+    grams = np.sort((np.concatenate([units, pairs]) >> np.uint64(64 - SLOT_BITS)).astype(np.int64))
+    starts = np.flatnonzero(np.diff(grams, prepend=-1))
+    values = np.sqrt(np.diff(starts, append=len(grams)))
+    return np.append(grams[starts], 0), np.append(values / max(1.0, np.linalg.norm(values)), 1.0)
 
 
 def logistic(x: float) -> float:
@@ -74,12 +72,11 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINI
     chosen = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_docs)
     # at most max_docs rows of two numbers
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    examples = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_hashes()
         for batch in batches:
-            made = [features(text, cache) for text in batch.column(1).to_pylist()]
+            made = [features(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
@@ -103,9 +100,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINI
     return np.frombuffer(ordered.mapInArrow(train, "weights binary").first()["weights"], np.float32)
 
 
-def quality_scores(texts: list[str | None], weights: np.ndarray, cache: WordCache) -> np.ndarray:
+def quality_scores(texts: list[bytes | None], weights: np.ndarray) -> np.ndarray:
     """The chance of label 1 for each text; null and empty texts have only the constant term."""
-    sums = [weights[slots] @ values for slots, values in (features(text, cache) for text in texts)]
+    sums = [weights[slots] @ values for slots, values in (features(text) for text in texts)]
     return 1 / (1 + np.exp(-np.clip(np.array(sums, float), -35, 35)))
 
 
@@ -113,12 +110,11 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id, score`` for every row, repeated rows included; other columns are not looked at."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_hashes()
         for batch in batches:
-            scores = quality_scores(batch.column(1).to_pylist(), weights, cache)
+            scores = quality_scores(batch.column(1).to_pylist(), weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
-    return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
+    return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(score, "doc_id long, score double")
 
 
 def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> DataFrame:
@@ -126,9 +122,8 @@ def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> D
     text_at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_hashes()
         for batch in batches:
-            scores = quality_scores(batch.column(text_at).to_pylist(), weights, cache)
+            scores = quality_scores(batch.column(text_at).cast(pa.binary()).to_pylist(), weights)
             yield batch.filter(pa.array(scores >= threshold))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -1,9 +1,8 @@
 """Byte-level BPE encoding and decoding with a given rank file.
 
-Each Arrow batch of texts is cut at single spaces into chunks that no token
-can cross; every distinct chunk is encoded once, by ranked merges, and its ids
-are reused wherever it occurs. Decoding concatenates the byte pieces of the
-ids. Token ids are packed as little-endian unsigned 32-bit integers in one
+Texts are encoded where they lie, by ranked merges of the byte pieces of each
+match of the split pattern. Decoding concatenates the pieces of the ids. Token
+ids are packed as little-endian unsigned 32-bit integers in one
 binary value per text, the layout that training shards use.
 
 The rank file is read where the job starts and travels with the tasks (under
@@ -13,7 +12,6 @@ a megabyte), so executors need no copy of it.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,12 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from marquee.llm.words import WordCache
-
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# a space between two characters that are not white space always starts a token
-CHUNK = re.compile(r"(?<=\S) (?=\S)")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,12 +32,6 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
-def chunks(text: str) -> list[str]:
-    """Pieces of a text that can be encoded on their own; all but the first start with a space."""
-    first, *rest = CHUNK.split(text)
-    return [first, *(" " + chunk for chunk in rest)]
-
-
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], name: str = "token_ids") -> DataFrame:
     """Adds the packed token ids of ``text`` as binary column ``name``, replacing one of that name.
 
@@ -56,12 +44,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], name: str = "token_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        known = WordCache(lambda chunk: np.array(bpe.encode_ordinary(chunk), "<u4").tobytes())
         for batch in batches:
-            ids = [
-                b"".join(map(known.__getitem__, chunks(text))) if text else b""
-                for text in batch.column(text_at).to_pylist()
-            ]
+            texts = batch.column(text_at).to_pylist()
+            ids = [np.array(bpe.encode_ordinary(text or ""), "<u4").tobytes() for text in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*kept, name])
 
     return docs.select(kept).mapInArrow(encode, schema)

@@ -1,64 +1,64 @@
 """Splitting texts into words and hashing words and word shingles.
 
 A word is a maximal run of characters other than ``\\x20`` and
-``\\x09-\\x0D``; the functions here work on UTF-8 bytes, where ``bytes.split``
-and ``bytes.lower`` have exactly that meaning (ASCII only).
+``\\x09-\\x0D``. The functions work on UTF-8 bytes with numpy, a whole text at
+a time, so no Python object is made per word.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_MASK = (1 << 64) - 1
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordCache(dict):
-    """Word -> value, computed on first sight; forgets everything when full, so memory is bounded."""
-
-    def __init__(self, value, max_words: int = 1_000_000):
-        super().__init__()
-        self._value, self._max_words = value, max_words
-
-    def __missing__(self, word):
-        if len(self) >= self._max_words:
-            self.clear()
-        made = self[word] = self._value(word)
-        return made
-
-
-def word_hashes() -> WordCache:
-    """A cache of 64-bit word hashes."""
-    return WordCache(xxhash.xxh3_64_intdigest)
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mixing of 64-bit values, so that their order is random."""
+    for _ in range(2):
+        values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
 
 
-def hash_words(words: list[bytes], cache: WordCache) -> np.ndarray:
-    return np.fromiter(map(cache.__getitem__, words), np.uint64, len(words))
+SPACE, LETTER, MARK = 0, 1, 2
+#: Words by white space alone.
+BY_SPACE = np.full(256, LETTER, np.uint8)
+BY_SPACE[[0x20, *range(0x09, 0x0E)]] = SPACE
+#: Runs of letters and digits apart from runs of ASCII punctuation.
+BY_KIND = np.array(
+    [SPACE if not BY_SPACE[b] else LETTER if b >= 128 or chr(b).isalnum() else MARK for b in range(256)], np.uint8
+)
+BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
+POWERS = np.cumprod(np.full(4096, MULTIPLIER))
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mixing of 64-bit values, so that their order is random."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return values ^ (values >> np.uint64(32))
+def run_codes(text: bytes, kinds: np.ndarray = BY_SPACE) -> np.ndarray:
+    """A 64-bit hash of each run of bytes of the same kind, in order, without white space."""
+    if not text:
+        return np.empty(0, np.uint64)
+    raw = np.frombuffer(text, np.uint8)
+    kind = kinds[raw]
+    starts = np.append(0, np.flatnonzero(kind[1:] != kind[:-1]) + 1)
+    lengths = np.diff(starts, append=len(raw))
+    place = np.arange(len(raw)) - np.repeat(starts, lengths)
+    codes = np.add.reduceat(BYTE_CODES[raw] * POWERS[place & (len(POWERS) - 1)], starts)
+    return scramble(codes + lengths.astype(np.uint64))[kind[starts] != SPACE]
 
 
-def shingle_set(text: bytes | None, cache: WordCache, length: int = SHINGLE_WORDS) -> np.ndarray:
+def shingle_set(text: bytes | None, length: int = SHINGLE_WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of a text's word shingles, A-Z lower-cased.
 
     A text with fewer words than ``length`` has its whole word sequence as one
     shingle; a null text, or one without words, has none.
     """
-    words = (text or b"").lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
+    words = run_codes((text or b"").lower())
+    if not len(words):
+        return words
     span = min(length, len(words))
-    hashes = hash_words(words, cache)
     count = len(words) - span + 1
     rolled = np.full(count, span, np.uint64)
     for i in range(span):
-        rolled = rolled * np.uint64(_MULTIPLIER) + hashes[i : i + count]
-    return np.unique(scramble(rolled))
+        rolled = rolled * MULTIPLIER + words[i : i + count]
+    hashes = np.sort(scramble(rolled))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
