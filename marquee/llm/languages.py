@@ -68,15 +68,17 @@ def _log_frequencies(counts: dict[str, np.ndarray]) -> dict[str, tuple[float, ..
 def train_languages(
     docs: DataFrame, max_docs: int = MAX_TRAINING_DOCS, max_words: int = MAX_WORDS
 ) -> LanguageModel:
-    """Learns from ``text, lang`` rows; rows without a language or text are skipped.
+    """Learns from ``doc_id, text, lang`` rows; rows without any of them are skipped.
 
-    At most ``max_docs`` documents are used, picked by a hash of their text,
-    and at most ``max_words`` words kept per language, so the model that is
+    About ``max_docs`` documents are used, those with the lowest hash of their
+    id, and at most ``max_words`` words kept per language, so the model that is
     collected and sent to the tasks is bounded. Without any labelled row
     there are no languages, and every text is undetermined.
     """
-    labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    sample = labelled.orderBy(F.xxhash64("text"), "lang").limit(max_docs).repartition(F.xxhash64("text"))
+    labelled = docs.where("doc_id is not null and text is not null and lang is not null")
+    drawn = F.xxhash64("doc_id")
+    last = labelled.select(drawn.alias("draw")).orderBy("draw").limit(max_docs).agg(F.max("draw")).first()[0]
+    sample = labelled.where(drawn <= F.lit(last)).select("text", "lang")
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
