@@ -138,7 +138,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 texts = [(text or "").split() for text in rows.column(1).to_pylist()]
                 place: dict[str, int] = {}
                 where = [[place.setdefault(token, len(place)) for token in text] for text in texts]
-                table = np.array([model.score_token(token) for token in place]).reshape(len(place), -1)
+                table = np.array([model.score_token(token) for token in place]).reshape(len(place), len(model.languages) + 1)
                 sums = [table[at].sum(axis=0) if at else np.zeros(len(model.languages) + 1) for at in where]
                 found = [_best(model.languages, total[:-1], total[-1]) for total in sums]
                 yield pa.RecordBatch.from_arrays(

@@ -97,7 +97,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINI
         .repartition(1)
         .sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "quality", "slots")
     )
-    return np.frombuffer(ordered.mapInArrow(train, "weights binary").first()["weights"], np.float32)
+    trained = ordered.mapInArrow(train, "weights binary").first()
+    return np.frombuffer(trained["weights"], np.float32) if trained else np.zeros(1 << SLOT_BITS, np.float32)
 
 
 def quality_scores(texts: list[bytes | None], weights: np.ndarray) -> np.ndarray:
