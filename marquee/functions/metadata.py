@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marquee.functions.json import parse_whole_json
+
 NO_PLOT = "Plot details not available."
 NO_POSTER_LABEL = "No poster available"
 NO_PLOT_LABEL = "No plot available"
@@ -32,7 +34,7 @@ def _type(v: Column) -> Column:
 
 def response_doc(status: Column, body: Column) -> Column:
     """VARIANT of a successful JSON-object body; null stands for ``{}``."""
-    v = F.call_function("try_parse_json", body)
+    v = parse_whole_json(body)
     is_obj = _get(v, "$", "map<string,variant>").isNotNull()
     return F.when((status == 200) & is_obj, v)
 

@@ -280,10 +280,14 @@ CATALOG_SCHEMA = T.StructType(list(SCHEMAS["movies"].fields) + list(SCHEMAS["lin
 
 
 def import_catalog_records(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The exported catalog read back with its declared schema."""
+    """The exported catalog read back with its declared schema.
+
+    Records that do not fit it are written to ``out_dir/rejects`` as raw text.
+    """
     out = _out(spark, out_dir, "catalog_export")
     export_catalog(spark, tables_dir, out)
-    records, _ = import_records(spark, os.path.join(out, "records"), CATALOG_SCHEMA)
+    records, rejects = import_records(spark, os.path.join(out, "records"), CATALOG_SCHEMA)
+    rejects.write.parquet(os.path.join(out, "rejects"))
     return records
 
 
@@ -416,11 +420,8 @@ def movie_details(spark: SparkSession, tables_dir: str, base_url: str = POSTER_B
 
 def _title_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> srch.TextIndex:
     """The title index at ``index_dir`` when one was written there, else a new one built there."""
-    if index_dir is not None and exists(spark, os.path.join(index_dir, "vocabulary", "_SUCCESS")):
-        return srch.TextIndex.load(spark, index_dir, "movieId")
     (movies,) = _t(spark, tables_dir, "movies")
-    path = index_dir or os.path.join(new_output_dir(spark, "title_index"), "index")
-    return srch.TextIndex.build(movies, "movieId", "title", path)
+    return srch.TextIndex.open(movies, "movieId", "title", index_dir or new_output_dir(spark, "title_index"))
 
 
 def build_title_index(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -467,10 +468,12 @@ def search_titles(spark: SparkSession, tables_dir: str, index_dir: str | None =
 
 
 def search_documents(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """request_id, rank, doc_id, score: the same search over the documents corpus."""
+    """request_id, rank, doc_id, score: the same search over the documents corpus.
+
+    The index stays under ``out_dir`` and later runs load it.
+    """
     queries, docs = _t(spark, tables_dir, "search_queries", "documents")
-    path = os.path.join(_out(spark, out_dir, "document_index"), "index")
-    index = srch.TextIndex.build(docs, "doc_id", "text", path)
+    index = srch.TextIndex.open(docs, "doc_id", "text", os.path.join(_out(spark, out_dir, "document_index"), "index"))
     return srch.search(queries, index)
 
 

@@ -5,25 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.storage import cut
 
+def approx_movie_raters(ratings: DataFrame, log_registers: int = 14) -> DataFrame:
+    """movieId, raters: estimated number of distinct raters per movie.
 
-def approx_movie_raters(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 10_000) -> DataFrame:
-    """movieId, raters: distinct raters per movie, estimated for popular movies.
-
-    A HyperLogLog++ sketch per movie is built map-side, so a blockbuster with
-    millions of raters costs a fixed-size sketch, and only sketches are
-    shuffled. With ``rsd`` 0.01 its error is about 1% once a movie has
-    thousands of raters, but for a few dozen raters a single register
-    collision is already a few percent, so movies estimated below
-    ``exact_below`` are counted exactly: their (movie, user) pairs are few by
-    definition.
+    One HyperLogLog sketch per movie is built before the shuffle, so a
+    blockbuster with millions of raters costs a fixed-size sketch. With 2^14
+    registers the error stays near 1%; small counts are held exactly.
     """
-    rows = ratings.select("movieId", "userId")
-    sketch = cut(rows.groupBy("movieId").agg(F.approx_count_distinct("userId", rsd).alias("_est")), "rater_sketch")
-    small = sketch.where(F.col("_est") < exact_below).select("movieId")
-    exact = rows.join(small, "movieId", "left_semi").groupBy("movieId").agg(
-        F.countDistinct("userId").cast("double").alias("raters")
-    )
-    big = sketch.where(F.col("_est") >= exact_below).select("movieId", F.col("_est").cast("double").alias("raters"))
-    return exact.unionByName(big)
+    sketch = F.hll_sketch_agg("userId", log_registers)
+    return ratings.groupBy("movieId").agg(F.hll_sketch_estimate(sketch).cast("double").alias("raters"))

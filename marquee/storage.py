@@ -86,6 +86,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in whatever file system its URI names."""
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 class VersionedTable:
     """A keyed table kept as immutable versions ``v=000001.<id>``, ``v=000002.<id>``, ...
 

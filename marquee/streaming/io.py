@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.operators.topk import top_k
-from marquee.storage import exists, list_dirs
+from marquee.storage import exists, is_dir, list_dirs
 
 
 def read_stream(
@@ -30,7 +30,7 @@ def read_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_dir(spark, path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
@@ -63,7 +63,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
         return spark.createDataFrame([], full).drop("attempt")
     rows = spark.read.schema(full).option("basePath", root).parquet(root)
     first = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(first), ["batch", "attempt"], "left_semi").drop("attempt")
+    return rows.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

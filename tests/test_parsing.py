@@ -80,3 +80,11 @@ def test_movie_ids_match_python(spark):
     got = {r["request_id"]: r["movieId"] for r in normalize_requests(df).collect()}
     for i, ref in enumerate(refs):
         assert got[i] == python_movie_id(ref), repr(ref)
+
+
+def test_text_after_the_object_and_repeated_keys(spark):
+    bodies = ['{"liked_movies":[1]}', ' {"liked_movies":[1]}\n', '{"liked_movies":[1]} trailing', '{"liked_movies":[1]},{}',
+              '{"liked_movies":[1]}, "c": 2', '{"liked_movies":[1]}]', '{"liked_movies":[1]}}']
+    rows = spark.createDataFrame(list(enumerate(bodies)), "request_id long, body string")
+    found = {r["request_id"]: r["error"] for r in parse_like_requests(rows).collect()}
+    assert [found[i] for i in range(len(bodies))] == [None, None] + ["invalid JSON"] * 5

@@ -52,8 +52,7 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
 
 def test_approx_raters_within_five_percent(spark, data_root):
     ratings = read_table(spark, str(data_root / "sf0.1"), "ratings")
-    # a low exact threshold sends every movie with over 1000 raters through the sketch
-    approx = {r["movieId"]: r["raters"] for r in approx_movie_raters(ratings, exact_below=1000).collect()}
+    approx = {r["movieId"]: r["raters"] for r in approx_movie_raters(ratings).collect()}
     exact = {r["movieId"]: r["n"] for r in ratings.groupBy("movieId").agg(F.countDistinct("userId").alias("n")).collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[m] - exact[m]) <= 0.05 * exact[m] for m in exact)

@@ -101,4 +101,15 @@ def test_search_job_loads_a_prebuilt_index(spark, data_root, tmp_path):
     first = sorted(map(tuple, jobs.search_titles(spark, tables, index_dir=index_dir).collect()))
     built = sorted(p.name for p in (tmp_path / "index").iterdir())
     second = sorted(map(tuple, jobs.search_titles(spark, tables, index_dir=index_dir).collect()))
-    assert first == second and "postings" in built and "vocabulary" in built
+    assert first == second and len(built) == 1
+    assert {"postings", "vocabulary"} <= {p.name for p in (tmp_path / "index" / built[0]).iterdir()}
+
+
+def test_interrupted_index_build_does_not_block_the_next(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "green garden"), (2, "garden wall")], "doc_id long, text string")
+    path = str(tmp_path / "index")
+    # a build that ended after its postings
+    spark.range(1).write.parquet(f"{path}/build-0/postings")
+    built = TextIndex.open(docs, "doc_id", "text", path)
+    again = TextIndex.open(docs.limit(0), "doc_id", "text", path)
+    assert built.postings.count() == again.postings.count() == 4

@@ -62,3 +62,10 @@ def test_stream_equals_batch_after_restart(spark, data_root, tmp_path, job, tabl
     assert_same(result, duck(data_root / "odd"), load_sql(sql))
     again = job(spark, str(tables), out_dir=out, max_files_per_trigger=1)
     assert again.count() == result.count()
+
+
+def test_stream_from_a_folder_given_as_uri(spark, data_root, tmp_path):
+    tables, landing, files = _landing(spark, data_root, tmp_path, "search_queries", "issued_at")
+    _land(files, landing, range(4))
+    result = sj.search_stream(spark, tables.as_uri(), out_dir=str(tmp_path / "out"))
+    assert_same(result, duck(data_root / "odd"), load_sql("search_titles"))
