@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.llm.words import BY_KIND, run_codes, scramble
+from marquee.llm.words import BY_KIND, run_codes, scramble, small_batches
 
 SLOT_BITS = 18
 MAX_TRAINING_DOCS = 10_000
@@ -75,7 +75,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINI
     examples = docs.select("doc_id", F.col("text").cast("binary")).join(F.broadcast(chosen), "doc_id")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             made = [features(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -111,7 +111,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id, score`` for every row, repeated rows included; other columns are not looked at."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = quality_scores(batch.column(1).to_pylist(), weights)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores)], ["doc_id", "score"])
 
@@ -123,7 +123,7 @@ def keep_good(docs: DataFrame, weights: np.ndarray, threshold: float = 0.5) -> D
     text_at = docs.columns.index("text")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = quality_scores(batch.column(text_at).cast(pa.binary()).to_pylist(), weights)
             yield batch.filter(pa.array(scores >= threshold))
 

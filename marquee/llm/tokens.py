@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
+from marquee.llm.words import small_batches
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -44,7 +46,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], name: str = "token_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = batch.column(text_at).to_pylist()
             ids = [np.array(bpe.encode_ordinary(text or ""), "<u4").tobytes() for text in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())], [*kept, name])
@@ -62,7 +64,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token
         pieces = [b""] * (max(ranks.values()) + 1)
         for piece, rank in ranks.items():
             pieces[rank] = piece
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = pc.fill_null(batch.column(ids_at), b"").to_pylist()
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in packed]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], [*kept, name])

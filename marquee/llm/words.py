@@ -7,13 +7,22 @@ a time, so no Python object is made per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 
 WORD = r"[^\x20\x09-\x0D]+"
 SHINGLE_WORDS = 5
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in short batches, so that a task holds the results of few texts at a time."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values, so that their order is random."""
     for _ in range(2):
