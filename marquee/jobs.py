@@ -72,7 +72,8 @@ def user_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _neighbors(spark: SparkSession, tables_dir: str) -> DataFrame:
     (ratings,) = _t(spark, tables_dir, "ratings")
-    return nb.top_neighbors(nb.rating_counts(ratings), _valid_likes(spark, tables_dir))
+    likes = cut(_valid_likes(spark, tables_dir), "likes")
+    return nb.top_neighbors(cut(nb.liked_rating_counts(ratings, likes), "rating_counts"), likes)
 
 
 def similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -532,7 +533,7 @@ def train_and_recommend(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
 
 def tune_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """rank, reg_param, alpha, auc, hit_rate_at_10, chosen for a small grid of settings."""
+    """rank, reg_param, alpha, recall_at_10, chosen for a small grid of settings."""
     from marquee.plans.evaluation import tune_factors as _tune
 
     interactions, ratings = _t(spark, tables_dir, "interactions", "ratings")
@@ -540,15 +541,13 @@ def tune_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_holdout_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """cutoff, users, positives, auc, hit_rate_at_10 of the stored model on the latest ratings."""
+    """cutoff, users, positives, found, recall_at_10 of the recommender on the latest ratings."""
     from marquee.plans import evaluation as ev
 
     ratings, interactions, movies, uf, mf = _t(
         spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
     )
-    firsts = ev.first_ratings(ratings)
-    cutoff = ev.holdout_cutoff(firsts)
-    held = ev.holdout_pairs(firsts, cutoff).join(movies.select("movieId"), "movieId", "left_semi")
-    seen = interactions.select("userId", "movieId").unionByName(firsts.select("userId", "movieId"))
-    quality = ev.ranking_quality(held, seen, ev.negative_movies(mf, movies), uf, mf)
-    return quality.select(F.timestamp_micros(F.lit(cutoff)).alias("cutoff"), "*")
+    history = ev.split_history(ratings)
+    held = history.held.join(movies.select("movieId"), "movieId", "left_semi")
+    recs = recommend(history.likes, history.known, interactions, movies, uf, mf, ev.VISITOR, neighbors=history.neighbors())
+    return ev.ranking_quality(recs, held).select(F.timestamp_micros(F.lit(history.cutoff)).alias("cutoff"), "*")

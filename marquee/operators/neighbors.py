@@ -8,8 +8,8 @@ whose own interactions feed the recommender.
 
 The join of liked movies with ratings is the fan-out of the whole
 recommender: a blockbuster is liked by many visitors and rated by many users.
-Ratings are first reduced to one row per (movie, user) with its row count, so
-repeated rows cost nothing downstream, and the join runs through
+Ratings are first reduced to the movies somebody likes, then to one row per
+(movie, user) with its row count, so repeated rows cost nothing downstream, and the join runs through
 ``salted_join`` so a hot movie is spread over many tasks.
 """
 
@@ -28,6 +28,11 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("movieId", "userId").agg(F.count(F.lit(1)).alias("n"))
 
 
+def liked_rating_counts(ratings: DataFrame, likes: DataFrame) -> DataFrame:
+    """``rating_counts`` of the movies in ``likes`` only; the other ratings are dropped before any grouping."""
+    return rating_counts(ratings.join(likes.select("movieId").distinct(), "movieId", "left_semi"))
+
+
 def movie_raters(counts: DataFrame) -> DataFrame:
     """movieId, raters: distinct users per movie, from ``rating_counts``."""
     return counts.groupBy("movieId").agg(F.count(F.lit(1)).alias("raters"))
@@ -79,7 +84,8 @@ def user_overlap(
     and ``hot`` may be passed in when several batches reuse them.
     """
     if counts is None:
-        counts = rating_counts(ratings)
+        # read by the hot-key pass and the join
+        counts = cut(liked_rating_counts(ratings, likes), "rating_counts")
     if hot is AUTO:
         hot = movie_hot_keys(counts)
     joined = salted_join(counts, likes.select(key, "movieId"), "movieId", ["userId"], hot)
@@ -133,7 +139,8 @@ def top_neighbors(
     than ``direct_rows`` rows and more than ``direct_factor`` times the rows
     of ``counts``; below that the exact join is cheaper.
 
-    ``counts`` is ``rating_counts(ratings)``; ``likes`` holds distinct
+    ``counts`` is ``rating_counts(ratings)``, which may leave out movies that
+    nobody in ``likes`` likes; ``likes`` holds distinct
     (key, movieId) rows; ``raters`` is ``movie_raters(counts)``.
     """
     spark = counts.sparkSession

@@ -2,8 +2,7 @@
 
 Sinks write each micro-batch to its own folder ``batch=<id>``, replacing that
 folder when a batch is replayed after a failure, so a restart from the
-checkpoint never duplicates rows. Readers then see the union of batches, or
-the latest row per key.
+checkpoint never duplicates rows. Readers then see the union of batches.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.topk import top_k
 from marquee.storage import exists, is_dir, list_dirs
 
 
@@ -66,11 +64,6 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFr
     return rows.join(first, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
-def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest ``batch`` per key, without the batch column."""
-    return top_k(rows, keys, [F.col("batch").desc()], 1, "_latest").drop("_latest", "batch")
-
-
 def run_available(query_builder, checkpoint: str, name: str):
     """Start a stream that processes everything available now, then stops."""
     q = query_builder.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()

@@ -18,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.operators.neighbors import movie_hot_keys, rating_counts
 from marquee.plans import search as srch
+from marquee.plans.likes import LikedListStore
 from marquee.plans.recommend import recommend
 from marquee.sources import metadata as meta
 from marquee.sources.requests import liked_pairs, parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, table_path
 from marquee.storage import VersionedTable, cut, exists, new_output_dir
-from marquee.streaming.io import latest_per_key, read_batches, read_stream, run_available, write_batch
-from marquee.streaming.likes import fold_likes_stream as _fold_stream
+from marquee.streaming.io import read_batches, read_stream, run_available, write_batch
 
 RECS = T.StructType(
     [
@@ -37,6 +36,8 @@ RECS = T.StructType(
     ]
 )
 
+LIST_SCHEMA = "session_id bigint, liked_movies array<bigint>, last_seq bigint"
+
 
 def _key_schema(key: str, rest: T.StructType) -> T.StructType:
     return T.StructType([T.StructField(key, T.LongType())] + list(rest.fields))
@@ -47,73 +48,63 @@ def _static(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame
 
 
 class _Recommender:
-    """Static inputs of the recommender, prepared once for all micro-batches."""
+    """Recommends from the static tables, for the visitors of any micro-batch."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        ratings, self.interactions, self.movies, self.uf, self.mf = _static(
-            spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
-        )
-        self.ratings = ratings
-        # computed afresh on every start, so a restart sees the current ratings
-        self.counts = cut(rating_counts(ratings), "rating_counts")
-        self.hot = movie_hot_keys(self.counts)
+        self.tables = _static(spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors")
 
     def __call__(self, likes: DataFrame, key: str) -> DataFrame:
-        return recommend(
-            likes, self.ratings, self.interactions, self.movies, self.uf, self.mf,
-            key=key, counts=self.counts, hot=self.hot,
-        )
+        return recommend(likes, *self.tables, key=key)
 
 
 def fold_likes_stream(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """session_id, liked_movies, last_seq, kept current as click events stream in."""
+    """session_id, liked_movies, last_seq, kept current as click events stream in.
+
+    The clicks of every micro-batch are merged into the liked-list store under
+    ``out_dir/lists``, which has one row per session. Merging a replayed batch
+    again changes nothing.
+    """
     out = out_dir or new_output_dir(spark, "liked_lists_stream")
+    store = LikedListStore(spark, os.path.join(out, "lists"))
     events = read_stream(spark, table_path(tables_dir, "like_events"), SCHEMAS["like_events"], max_files_per_trigger)
-    updates = os.path.join(out, "updates")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, updates, batch_id)
-
-    run_available(_fold_stream(events).writeStream.outputMode("update").foreachBatch(sink),
-                  os.path.join(out, "checkpoint"), "fold_likes_stream")
-    lists_schema = T.StructType([
-        T.StructField("session_id", T.LongType()),
-        T.StructField("liked_movies", T.ArrayType(T.LongType())),
-        T.StructField("last_seq", T.LongType()),
-    ])
-    return latest_per_key(read_batches(spark, updates, lists_schema), ["session_id"])
+        store.merge(cut(batch, "clicks"))
+
+    run_available(events.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"), "fold_likes_stream")
+    lists = store.lists()
+    return spark.createDataFrame([], LIST_SCHEMA) if lists is None else lists
 
 
 def live_recommendations_stream(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """session_id, rank, movieId, title, rating, recomputed for every session a batch touches."""
+    """session_id, rank, movieId, title, rating, recomputed for every session a batch touches.
+
+    The recommendations of touched sessions replace their earlier ones in the
+    table under ``out_dir/recommendations``.
+    """
     out = out_dir or new_output_dir(spark, "live_recommendations")
     rec = _Recommender(spark, tables_dir)
+    store = LikedListStore(spark, os.path.join(out, "lists"))
+    current = VersionedTable(spark, os.path.join(out, "recommendations"))
     events = read_stream(spark, table_path(tables_dir, "like_events"), SCHEMAS["like_events"], max_files_per_trigger)
-    recs_root, touched_root = os.path.join(out, "recommendations"), os.path.join(out, "touched")
-
-    def sink(lists: DataFrame, batch_id: int) -> None:
-        lists = lists.select("session_id", "liked_movies").persist()
-        write_batch(lists.select("session_id"), touched_root, batch_id)
-        likes = lists.select("session_id", F.explode(F.array_distinct("liked_movies")).alias("movieId"))
-        write_batch(rec(likes, "session_id"), recs_root, batch_id)
-        lists.unpersist()
-
-    run_available(_fold_stream(events).writeStream.outputMode("update").foreachBatch(sink),
-                  os.path.join(out, "checkpoint"), "live_recommendations_stream")
-    touched = latest_per_key(
-        read_batches(spark, touched_root, T.StructType([T.StructField("session_id", T.LongType())])).select(
-            "session_id", F.col("batch").alias("_b"), "batch"
-        ),
-        ["session_id"],
-    )
-    recs = read_batches(spark, recs_root, _key_schema("session_id", RECS))
-    return recs.join(touched, ["session_id"]).where(F.col("batch") == F.col("_b")).select(
-        "session_id", "rank", "movieId", "title", "rating"
-    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        clicks = cut(batch, "clicks")
+        touched = clicks.select("session_id").distinct()
+        lists = store.merge(clicks).join(touched, "session_id", "left_semi")
+        fresh = rec(lists.select("session_id", F.explode(F.array_distinct("liked_movies")).alias("movieId")), "session_id")
+        earlier = current.read()
+        if earlier is not None:
+            fresh = earlier.join(touched, "session_id", "left_anti").unionByName(fresh)
+        current.write(fresh)
+
+    run_available(events.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"), "live_recommendations_stream")
+    recs = current.read()
+    return spark.createDataFrame([], _key_schema("session_id", RECS)) if recs is None else recs
 
 
 def recommend_requests_stream(

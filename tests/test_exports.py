@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 from marquee import jobs
+from marquee.plans import evaluation as ev
+from marquee.plans.recommend import recommend
 
 
 def test_export_recommendations_writes_one_record_per_request(spark, data_root, tmp_path):
@@ -30,8 +33,25 @@ def test_export_recommendations_writes_one_record_per_request(spark, data_root,
 def test_holdout_evaluation_and_tuning(spark, data_root):
     tables = str(data_root / "sf0.001")
     row = jobs.evaluate_holdout_ranking(spark, tables).collect()
-    assert len(row) == 1 and 0.0 <= row[0]["auc"] <= 1.0 and row[0]["positives"] > 0
+    assert len(row) == 1 and 0 < row[0]["found"] <= row[0]["positives"]
     grid = jobs.tune_factors(spark, tables).collect()
     assert len(grid) == 8 and sum(r["chosen"] for r in grid) == 1
-    best = max(grid, key=lambda r: r["auc"])
-    assert [r for r in grid if r["chosen"]][0]["auc"] == best["auc"]
+    best = max(grid, key=lambda r: r["recall_at_10"])
+    assert [r for r in grid if r["chosen"]][0]["recall_at_10"] == best["recall_at_10"]
+
+
+def test_holdout_quality_of_planted_ratings(spark):
+    """User 1 goes on to rate movies 3 and 9; its neighbours know 3, nobody knows 9 before the cutoff."""
+    early, late = datetime(2020, 1, 1), datetime(2021, 1, 1)
+    rows = [(u, m, early) for u in (1, 2, 3, 4) for m in (1, 2)] + [(u, m, early) for u in (2, 3, 4) for m in (3, 4, 5, 6)]
+    rows += [(1, 3, late), (1, 9, late), (5, 1, late)]
+    ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint, rated_at timestamp")
+    history = ev.split_history(ratings, quantile=0.8)
+    assert sorted(map(tuple, history.held.collect())) == [(1, 3), (1, 9)]
+    neighbors = history.neighbors()
+    assert sorted(map(tuple, neighbors.collect())) == [(1, 2), (1, 3), (1, 4)]
+    movies = spark.createDataFrame([(m, str(m)) for m in range(1, 10)], "movieId bigint, title string")
+    users = spark.createDataFrame([(u, [1.0]) for u in range(1, 6)], "userId bigint, features array<float>")
+    items = spark.createDataFrame([(m, [1.0 / m]) for m in range(1, 10)], "movieId bigint, features array<float>")
+    recs = recommend(history.likes, history.known, history.known, movies, users, items, ev.VISITOR, neighbors=neighbors)
+    assert tuple(ev.ranking_quality(recs, history.held).first()) == (1, 2, 1, 0.5)

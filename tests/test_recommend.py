@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from marquee.operators.neighbors import similar_users, user_overlap
+from marquee.operators.neighbors import liked_rating_counts, similar_users, user_overlap
 from marquee.plans.details import recommendation_cards
 from marquee.plans.recommend import recommend
 from marquee.sources.requests import liked_pairs, parse_like_requests
@@ -66,3 +66,11 @@ def test_a_batch_equals_its_requests_run_singly_and_layout_does_not_matter(spark
     assert sorted(tuple(r) for r in shuffled.collect()) == batch
     liked = {(r[0], r[1]) for r in likes.collect()}
     assert not any((r[0], r[2]) in liked for r in batch)
+
+
+def test_only_ratings_of_liked_movies_are_counted(spark):
+    _, _, ratings, *_ = _tables(spark)
+    counted = liked_rating_counts(ratings, _likes(spark, ['{"liked_movies": [1, 5]}']))
+    assert {r["movieId"] for r in counted.collect()} == {1, 5}
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [movieId") < plan.index("LeftSemi")

@@ -69,3 +69,13 @@ def test_stream_from_a_folder_given_as_uri(spark, data_root, tmp_path):
     _land(files, landing, range(4))
     result = sj.search_stream(spark, tables.as_uri(), out_dir=str(tmp_path / "out"))
     assert_same(result, duck(data_root / "odd"), load_sql("search_titles"))
+
+
+def test_liked_lists_keep_large_ids_beside_missing_ones(spark, tmp_path):
+    large = 2**53 + 1
+    rows = [(1, 1, "like", large), (1, 2, "like", None), (2, 5, "view", 7)]
+    events = spark.createDataFrame(rows, "session_id bigint, seq bigint, action string, movieId bigint")
+    stamped = events.withColumns({"ts": F.current_timestamp(), "received_at": F.current_timestamp()})
+    stamped.write.parquet(str(tmp_path / "tables" / "like_events.parquet"))
+    lists = sj.fold_likes_stream(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "out"))
+    assert sorted(map(tuple, lists.collect())) == [(1, [large], 2), (2, [], 5)]
