@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 
-from marquee.plans.search import TextIndex, match_phrase_prefix, search_titles
+from marquee.plans.search import TextIndex, match_phrase_prefix, score_hits, search_titles
 
 MOVIES = [
     (1, "Star Wars (1977)", "Action|Sci-Fi"),
@@ -113,3 +113,14 @@ def test_interrupted_index_build_does_not_block_the_next(spark, tmp_path):
     built = TextIndex.open(docs, "doc_id", "text", path)
     again = TextIndex.open(docs.limit(0), "doc_id", "text", path)
     assert built.postings.count() == again.postings.count() == 4
+
+
+def test_bm25_score_worked_out_by_hand(spark):
+    """One of three texts has the word: idf = ln(1 + 2.5 / 1.5) = 0.980829, and 2 words against a mean of 7/3.
+
+    The length norm is 1.2 * (0.25 + 0.75 * 6/7) = 1.071429, so the score is 0.980829 * 2.2 / 2.071429.
+    """
+    texts = spark.createDataFrame([(1, "red fox"), (2, "red red hen"), (3, "blue jay")], "movieId bigint, title string")
+    asked = spark.createDataFrame([(9, "fox")], "request_id bigint, q string")
+    (hit,) = score_hits(asked, TextIndex.build(texts, "movieId", "title")).collect()
+    assert (hit["request_id"], hit["movieId"], round(hit["score"], 4)) == (9, 1, 1.0417)
