@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 
+from marquee.operators import search as ops
 from marquee.plans.search import TextIndex, match_phrase_prefix, score_hits, search_titles
 
 MOVIES = [
@@ -124,3 +125,16 @@ def test_bm25_score_worked_out_by_hand(spark):
     asked = spark.createDataFrame([(9, "fox")], "request_id bigint, q string")
     (hit,) = score_hits(asked, TextIndex.build(texts, "movieId", "title")).collect()
     assert (hit["request_id"], hit["movieId"], round(hit["score"], 4)) == (9, 1, 1.0417)
+
+
+def test_matching_starts_from_the_rarest_word(spark):
+    texts = [(i, "the cat and the dog") for i in range(20)] + [(20, "the owl and the fox"), (21, "the owl")]
+    index = TextIndex.build(spark.createDataFrame(texts, "id bigint, text string"), "id", "text")
+    qkeys = spark.createDataFrame([(["the", "owl", "and"],), (["and", "the"],), (["no", "the"],)], "qt array<string>")
+    exp = ops.expand_prefix(qkeys.selectExpr("element_at(qt, -1) as t"), index.vocabulary)
+    rarest = ops.rarest_slots(ops.query_slots(qkeys, exp), index.vocabulary)
+    terms = {tuple(r["qt"]): r["term"] for r in rarest.collect()}
+    assert terms == {("the", "owl", "and"): "owl", ("and", "the"): "and", ("no", "the"): "no"}
+    found = ops.phrase_matches(qkeys, index.postings, exp, index.vocabulary, "id")
+    got = sorted((" ".join(r["qt"]), r["id"], r["start"]) for r in found.collect())
+    assert got == [("and the", i, 2) for i in range(21)] + [("the owl and", 20, 0)]
