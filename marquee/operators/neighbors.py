@@ -15,7 +15,7 @@ Ratings are first reduced to the movies somebody likes, then to one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.skew import AUTO, hot_keys, hot_keys_from_counts, salted_join
@@ -107,6 +107,42 @@ def similar_users(overlap: DataFrame, key: str = "request_id", n_neighbors: int
     return ranked.select(key, F.col("rank").cast("int"), "userId", "common_likes")
 
 
+def without_spare_movies(likes: DataFrame, counts: DataFrame, least: DataFrame, key: str) -> DataFrame:
+    """key, movieId, _most, _skip: ``likes`` with the popular movies marked that need no fan-out join.
+
+    ``least`` gives the overlap (``_nth``) a neighbour of a visitor must reach.
+    From the most rated movie on, movies are skipped while the largest counts
+    any user has on them (``_most``) sum to less than that: whoever reaches it
+    has also rated a movie that is not skipped.
+    """
+    rated = counts.groupBy("movieId").agg(F.max("n").alias("_most"), F.count(F.lit(1)).alias("_raters"))
+    popular_first = Window.partitionBy(key).orderBy(F.desc("_raters"), "movieId").rowsBetween(Window.unboundedPreceding, 0)
+    return likes.join(rated, "movieId").join(least, key, "left").select(
+        key, "movieId", "_most", F.coalesce(F.sum("_most").over(popular_first) < F.col("_nth"), F.lit(False)).alias("_skip")
+    )
+
+
+def overlap_of_at_least(
+    counts: DataFrame, likes: DataFrame, least: DataFrame, key: str, hot: DataFrame | None | str = AUTO
+) -> DataFrame:
+    """``user_overlap`` of the users who reach each visitor's ``least`` overlap, and of some who do not.
+
+    Users are found through the less popular liked movies; only those who can
+    still reach the overlap are then counted on the skipped ones.
+    """
+    split = cut(without_spare_movies(likes, counts, least, key), "split_likes")
+    skipped = split.where("_skip")
+    found = user_overlap(None, split.where("not _skip"), key, counts=counts, hot=hot)
+    missing = skipped.groupBy(key).agg(F.sum("_most").alias("_missing")).join(least, key)
+    hopeful = found.join(missing, key, "left").where(
+        F.col("_missing").isNull() | (F.col("common_likes") + F.col("_missing") >= F.col("_nth"))
+    )
+    hopeful = cut(hopeful.select(key, "userId", "common_likes"), "hopeful_users")
+    more = hopeful.select(key, "userId").join(skipped, key).join(counts, ["userId", "movieId"])
+    both = hopeful.unionByName(more.select(key, "userId", F.col("n").alias("common_likes")))
+    return both.groupBy(key, "userId").agg(F.sum("common_likes").cast("long").alias("common_likes"))
+
+
 def top_neighbors(
     counts: DataFrame,
     likes: DataFrame,
@@ -131,7 +167,8 @@ def top_neighbors(
     ``H`` has on that movie. A visitor whose n-th best heavy overlap beats
     that bound (or whose bound is 0) is answered exactly by the heavy users;
     the rest go to the next, larger round and finally to the exact join,
-    restricted to them. ``exclude_self`` drops the pair of a user with itself
+    restricted to them and to users who can reach the overlap of their n-th
+    best heavy user (``overlap_of_at_least``). ``exclude_self`` drops the pair of a user with itself
     (the visitor key then names an existing user).
 
     A round costs a pass over ``counts`` and a few small jobs, so one runs
@@ -157,18 +194,20 @@ def top_neighbors(
     if count_rows is None:
         count_rows = int(raters.agg(F.sum("raters")).first()[0] or 0)
     direct_limit = max(direct_rows, direct_factor * count_rows)
-    totals = None
+    totals = nth = hot_likes = None
 
     for size in heavy_sizes:
         if overlap_join_rows(pending, raters) <= direct_limit:
             break
         if totals is None:
             totals = cut(counts.groupBy("userId").agg(F.sum("n").alias("_total")), "user_totals")
+            # a blockbuster may be liked by millions of visitors
+            hot_likes = hot_keys(pending, "movieId")
         top = totals.orderBy(F.col("_total").desc(), F.col("userId").asc()).limit(size + 1).collect()
         heavy = spark.createDataFrame([(r["userId"],) for r in top[:size]], "userId bigint")
         rest_max = int(top[size]["_total"]) if len(top) > size else 0
         heavy_counts = counts.join(F.broadcast(heavy), "userId", "left_semi")
-        heavy_overlap = pending.join(heavy_counts, "movieId").groupBy(key, "userId").agg(
+        heavy_overlap = salted_join(pending, heavy_counts, "movieId", [key], hot_likes).groupBy(key, "userId").agg(
             F.sum("n").cast("long").alias("common_likes")
         )
         best = cut(ranked(heavy_overlap), "heavy_neighbors")
@@ -191,7 +230,10 @@ def top_neighbors(
         if rest_max == 0:
             break
 
-    overlap = user_overlap(None, pending, key, counts=counts, hot=hot)
+    if nth is None:
+        overlap = user_overlap(None, pending, key, counts=counts, hot=hot)
+    else:
+        overlap = overlap_of_at_least(counts, pending, nth, key, hot)
     answered.append(ranked(overlap))
     out = answered[0]
     for part in answered[1:]:

@@ -49,12 +49,31 @@ def test_pruned_search_equals_full_join(spark, data_root):
         tables = str(data_root / scale)
         ratings = read_table(spark, tables, "ratings")
         likes = liked_pairs(parse_like_requests(read_table(spark, tables, "rec_requests")))
-        counts = nb.rating_counts(ratings)
-        exact = nb.similar_users(nb.user_overlap(ratings, likes))
         forced = {"direct_rows": 0, "direct_factor": 0}
-        for sizes in [(2,), (3, 20), (50, 400)]:
-            pruned = nb.top_neighbors(counts, likes, heavy_sizes=sizes, **forced)
-            assert _rows(pruned) == _rows(exact), (scale, sizes)
+        for rated in (ratings, ratings.dropDuplicates(["userId", "movieId"])):
+            counts = nb.rating_counts(rated)
+            exact = _rows(nb.similar_users(nb.user_overlap(rated, likes)))
+            for sizes in [(2,), (3, 20), (50, 400)]:
+                pruned = nb.top_neighbors(counts, likes, heavy_sizes=sizes, **forced)
+                assert _rows(pruned) == exact, (scale, sizes)
+
+
+def test_popular_movies_are_left_out_of_the_fan_out_join(spark):
+    # everyone rated movies 1 and 2; movies 3 and 4 have few raters, and user 0 rated all four
+    once = [(u, m) for u in range(50) for m in (1, 2)] + [(0, 3), (0, 4), (1, 3), (2, 4)]
+    likes = spark.createDataFrame([(9, m) for m in (1, 2, 3, 4)], "request_id bigint, movieId bigint")
+    least = spark.createDataFrame([(9, 3)], "request_id bigint, _nth bigint")
+    # with repeated rows on movie 2, only movie 1 can be spared
+    for rows, spared in ((once, {1, 2}), (once + [(5, 2)] * 2, {1})):
+        ratings = spark.createDataFrame(rows, "userId bigint, movieId bigint")
+        counts = nb.rating_counts(ratings)
+        split = nb.without_spare_movies(likes, counts, least, "request_id")
+        assert {r["movieId"] for r in split.where("_skip").collect()} == spared
+        joined = nb.overlap_join_rows(split.where("not _skip").select("request_id", "movieId"), nb.movie_raters(counts))
+        assert joined < nb.overlap_join_rows(likes, nb.movie_raters(counts))
+        exact = nb.user_overlap(ratings, likes).where("common_likes >= 3")
+        found = nb.overlap_of_at_least(counts, likes, least, "request_id").where("common_likes >= 3")
+        assert _rows(found) == _rows(exact)
 
 
 def test_pruned_search_excludes_self(spark, data_root):
