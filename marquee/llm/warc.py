@@ -46,7 +46,7 @@ RECORD_SCHEMA = "page_id long, url string, record_type string, payload_digest st
 
 
 def plan_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
-    """``page_id, refers_to`` of the pages whose payload an earlier page already holds."""
+    """``page_id, digest, refers_to`` of the pages' payloads that an earlier page already holds."""
     digests = pages.select(
         "page_id",
         F.sha2(F.col("html").cast("binary"), 256).alias("digest"),
@@ -61,7 +61,7 @@ def plan_revisits(pages: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> DataF
     return (
         digests.join(first, "digest")
         .where(F.col("page_id") != F.col("refers_to"))
-        .select("page_id", "refers_to")
+        .select("page_id", "digest", "refers_to")
         .distinct()
     )
 
@@ -96,7 +96,8 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
     """
     revisits = plan_revisits(pages)
     rows = pages.select("page_id", "url", F.col("html").cast("binary").alias("html"))
-    rows = rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "refers_to")
+    rows = rows.withColumn("digest", F.sha2("html", 256))
+    rows = rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "refers_to")
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
