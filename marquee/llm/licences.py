@@ -1,10 +1,14 @@
 """Licence scans: passages compared with licence templates by Dice over word bigrams.
 
-A text's passages are its lines, its paragraphs (separated by blank lines)
-and the text as a whole, so that a notice in the middle of prose, a wrapped
-licence and a licence file are all found. Case, punctuation and spacing do
-not count. A passage is compared only with templates of a size from which
-the wanted similarity can be reached at all.
+A text's passages are its lines, its paragraphs (separated by blank lines),
+the text as a whole, and, wherever a template's rarer bigrams occur, the words
+that the template would cover there, also cut or stretched to a paragraph's
+start or end. So a notice in the middle of a sentence, a licence between other
+paragraphs and a licence file are all found. Case, punctuation and spacing do
+not count. Of passages that mostly overlap, the most similar one counts.
+
+Most texts are ruled out by one search: a similar passage holds a known share
+of a template's bigrams, so it has at least one of any larger selection.
 
 Everything is a column expression, so the scan is one pass over the texts
 without a shuffle.
@@ -12,7 +16,10 @@ without a shuffle.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter, defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,23 +27,103 @@ from pyspark.sql import functions as F
 from marquee.llm.licence_texts import TEMPLATES
 
 MIN_DICE = 0.8
+BLANK_LINES = r"\n ?\n[ \n]*"
+FOUND = "array<struct<dice: double, licence: string>>"
 
 
 def _words(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
-def _templates(templates: list[tuple[str, str]]) -> list[tuple[str, list[str]]]:
-    """Licence and distinct word bigrams of each template."""
-    split = [(licence, _words(text)) for licence, text in templates]
-    return [(licence, sorted({f"{a} {b}" for a, b in zip(w, w[1:], strict=False)})) for licence, w in split]
+def _template(text: str, reach: float) -> tuple[list[str], list[str], list[int], int]:
+    """Distinct bigrams, anchors with their places, and the number of words.
 
+    A similar passage lacks less than one bigram for every anchor, so it has an
+    anchor. Bigrams that occur once and are long make the rarest anchors.
+    """
+    words = _words(text)
+    pairs = [f"{a} {b}" for a, b in zip(words, words[1:], strict=False)]
+    counts = Counter(pairs)
+    needed = math.ceil(len(counts) * reach - 1e-9)
+    anchors = sorted(counts, key=lambda pair: (counts[pair] > 1, -len(pair), pair))[: len(counts) - needed + 1]
+    first = {pair: i for i, pair in reversed(list(enumerate(pairs)))}
+    return sorted(counts), anchors, [first[pair] for pair in anchors], len(words)
+
+
+def _any_of(phrases: set[str]) -> str:
+    """A regular expression for texts that start with one of the phrases, branching letter by letter."""
+    if "" in phrases:
+        return ""
+    rest = defaultdict(set)
+    for phrase in phrases:
+        rest[phrase[0]].add(phrase[1:])
+    branches = [("[ \\n]+" if first == " " else first) + _any_of(rest[first]) for first in sorted(rest)]
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _strings(values: list) -> Column:
+    return F.split(F.lit("|".join(map(str, values))), r"\|")
+
+
+def _marks(clean: Column, pattern: str) -> Column:
+    """Numbers of words before each match of the pattern, with 0 and the number of all words."""
+    parts = F.split(F.translate(F.regexp_replace(clean, pattern, " | "), "\n", " "), " ")
+
+    def places(parts: Column) -> Column:
+        at = F.filter(F.transform(parts, lambda part, i: F.when(part == "|", i)), lambda i: i.isNotNull())
+        inner = F.transform(at, lambda i, before: i - before)
+        return F.array_distinct(F.concat(F.array(F.lit(0)), inner, F.array(F.size(parts) - F.size(at))))
+
+    return _let(F.array_remove(parts, ""), places)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(F.greatest(start, F.lit(0)).alias("start"), end.alias("end"))
+
+
+def _between(marks: Column) -> Column:
+    """Spans from each mark to the next."""
+    return F.zip_with(F.slice(marks, 1, F.size(marks) - 1), F.slice(marks, 2, F.size(marks)), _span)
 
-def _bigrams(words: Column) -> Column:
-    pairs = F.zip_with(
-        F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words) - 1), lambda a, b: F.concat_ws(" ", a, b)
-    )
-    return F.array_distinct(pairs)
+
+def _aligned(pairs: Column, blocks: Column, template: Column, reach: float) -> Column:
+    """Spans that the template would cover, going by each anchor in the text."""
+    length = template["length"]
+    at = F.transform(pairs, lambda pair, i: F.struct(F.array_position(template["anchors"], pair).cast("int").alias("n"), i.alias("i")))
+    starts = F.transform(F.filter(at, lambda a: a["n"] > 0), lambda a: a["i"] - F.element_at(template["places"], a["n"]))
+
+    def spans(start: Column) -> Column:
+        end = start + length
+        ends = F.filter(blocks, lambda b: (b - start).between(length * reach, length / reach))
+        begins = F.filter(blocks, lambda b: (end - b).between(length * reach, length / reach))
+        return F.concat(
+            F.array(_span(start, end)),
+            F.transform(ends, lambda b: _span(start, b)),
+            F.transform(begins, lambda b: _span(b, end)),
+        )
+
+    return F.flatten(F.transform(F.array_distinct(starts), spans))
+
+
+def _best(found: Column) -> Column:
+    """Matches without those mostly covered by a better one."""
+
+    def rank(m: Column) -> Column:
+        return F.struct(m["dice"], m["size"], m["licence"])
+
+    def beaten(m: Column) -> Column:
+        def beats(o: Column) -> Column:
+            common = F.least(o["end"], m["end"]) - F.greatest(o["start"], m["start"])
+            return (2 * common > m["end"] - m["start"]) & (rank(o) > rank(m))
+
+        return F.exists(found, beats)
+
+    return F.filter(found, lambda m: ~beaten(m))
 
 
 def scan_licences(
@@ -44,43 +131,83 @@ def scan_licences(
 ) -> DataFrame:
     """``doc_id, matches`` for every row: licence and Dice coefficient of each matching passage.
 
-    ``matches`` is ordered by falling similarity, then licence, and empty for
-    a text without a licence, an empty text or a null one. Repeated rows are
-    scanned each on its own; other columns are ignored.
+    ``matches`` is ordered by falling similarity, then licence, without
+    repeats, and empty for a text without a licence, an empty text or a null
+    one. Repeated rows are scanned each on its own; other columns are ignored.
     """
-    known = _templates(templates)
     # Dice >= d needs sizes a and b with a / b between d / (2 - d) and its inverse
     reach = min_dice / (2 - min_dice)
-    smallest, largest = (pick(len(b) for _, b in known) for pick in (min, max))
-
-    # letters, digits and line ends stay; all else is one space
-    clean = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
-    lines, blocks = F.split("clean", "\n"), F.split("clean", r"\n ?\n[ \n]*")
-    passages = F.array_distinct(F.concat(F.array("clean"), blocks, lines))
-    words = F.transform(passages, lambda p: F.array_remove(F.split(F.translate(p, "\n", " "), " "), ""))
-    worth = F.filter(words, lambda w: F.size(w) - 1 >= smallest * reach)
-    sets = F.filter(F.transform(worth, _bigrams), lambda b: F.size(b).between(smallest * reach, largest / reach))
-
+    known = [(licence, *_template(text, reach)) for licence, text in templates]
     table = F.array(
-        *(F.struct(F.lit(licence).alias("licence"), F.array(*map(F.lit, b)).alias("bigrams")) for licence, b in known)
+        *(
+            F.struct(
+                F.lit(licence).alias("licence"),
+                _strings(bigrams).alias("bigrams"),
+                _strings(anchors).alias("anchors"),
+                _strings(places).cast("array<int>").alias("places"),
+                F.lit(length).alias("length"),
+            )
+            for licence, bigrams, anchors, places, length in known
+        )
     )
+    anywhere = r"(?:^|[ \n])" + _any_of({anchor for _, _, anchors, _, _ in known for anchor in anchors})
+
+    def compare(pairs: Column, blocks: Column, passages: Column, template: Column) -> Column:
+        theirs = F.size(template["bigrams"])
+
+        def match(span: Column) -> Column:
+            def dice(passage: Column) -> Column:
+                ours = F.size(passage)
+                shared = F.size(F.array_intersect(passage, template["bigrams"]))
+                return F.struct(
+                    F.when(ours.between(theirs * reach, theirs / reach), 2 * shared / (ours + theirs)).alias("dice"),
+                    theirs.alias("size"),
+                    template["licence"].alias("licence"),
+                    span["start"].alias("start"),
+                    span["end"].alias("end"),
+                )
+
+            words = F.greatest(span["end"] - span["start"] - 1, F.lit(0))
+            return _let(F.array_distinct(F.slice(pairs, span["start"] + 1, words)), dice)
+
+        spans = F.array_distinct(F.concat(passages, _aligned(pairs, blocks, template, reach)))
+        worth = F.filter(spans, lambda s: s["end"] - s["start"] > theirs * reach)
+        return F.filter(F.transform(worth, match), lambda m: m["dice"] >= min_dice)
+
+    def scan(clean: Column) -> Column:
+        words = F.array_remove(F.split(F.translate(clean, "\n", " "), " "), "")
+        pairs = _let(
+            words, lambda w: F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws(" ", a, b))
+        )
+
+        def possible(pairs: Column) -> Column:
+            def holds(template: Column) -> Column:
+                least = F.size(template["bigrams"]) * reach - 1e-9
+                return (F.size(pairs) >= least) & (F.size(F.array_intersect(template["bigrams"], pairs)) >= least)
+
+            return F.filter(table, holds)
+
+        def matches(pairs: Column, near: Column) -> Column:
+            def with_blocks(blocks: Column) -> Column:
+                whole = F.array(_span(F.lit(0), F.size(pairs) + 1))
+                passages = F.concat(whole, _between(blocks), _between(_marks(clean, "\n")))
+                return _let(
+                    passages, lambda p: F.flatten(F.transform(near, lambda template: compare(pairs, blocks, p, template)))
+                )
+
+            found = _let(_let(_marks(clean, BLANK_LINES), with_blocks), _best)
+            return F.transform(found, lambda m: F.struct(m["dice"].alias("dice"), m["licence"].alias("licence")))
+
+        def search(pairs: Column) -> Column:
+            return _let(possible(pairs), lambda near: F.when(F.size(near) > 0, matches(pairs, near)))
+
+        return _let(pairs, search)
 
-    def compare(passage: Column) -> Column:
-        def dice(template: Column) -> Column:
-            ours, theirs = F.size(passage), F.size(template["bigrams"])
-            shared = F.size(F.array_intersect(passage, template["bigrams"]))
-            near = ours.between(theirs * reach, theirs / reach)
-            return F.struct(F.when(near, 2 * shared / (ours + theirs)).alias("dice"), template["licence"].alias("licence"))
-
-        best = F.array_max(F.transform(table, dice))
-        return best
-
-    found = F.filter(F.transform("sets", compare), lambda m: m["dice"] >= min_dice)
-    return (
-        docs.select("doc_id", clean.alias("clean"))
-        .select("doc_id", sets.alias("sets"))
-        .select("doc_id", F.sort_array(found, asc=False).alias("matches"))
-    )
+    # letters, digits and line ends stay; all else is one space
+    clean = F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}\n]+", " ")
+    found = _let(clean, lambda text: F.when(text.rlike(anywhere), scan(text)))
+    found = F.coalesce(found, F.array().cast(FOUND))
+    return docs.select("doc_id", F.sort_array(F.array_distinct(found), asc=False).alias("matches"))
 
 
 def licence_report(docs: DataFrame) -> DataFrame:

@@ -117,3 +117,14 @@ def test_quality_separates_marks_from_prose(spark):
 )
 def test_licences(spark, text, licence):
     assert licences.licence_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()["licence"] == licence
+
+
+def test_licences_within_sentences_and_between_paragraphs(spark):
+    texts = [
+        "This package is released under the MIT License and comes with a manual.",
+        "About rivers.\n\n" + licences.TEMPLATES[0][1].strip() + "\n\n" + "Hills and weather. " * 60,
+        "The MIT campus is under the hill; a license was released.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"] for r in licences.licence_report(docs).collect()}
+    assert found == {0: "MIT", 1: "MIT", 2: None}
