@@ -1,4 +1,13 @@
-"""Licence templates: the texts and usual notices of common licences, by SPDX identifier."""
+"""Licence templates: the texts and usual notices of common licences, by SPDX identifier.
+
+Long texts are in ``licence_files``. Their appendices on how to apply a licence
+are left out, since many copies lack them.
+"""
+
+from pathlib import Path
+
+FILES = Path(__file__).resolve().parent / "licence_files"
+APPENDIX = "END OF TERMS AND CONDITIONS"
 
 MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -26,6 +35,32 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.
 """
 
+BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+
+BSD_DISCLAIMER = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+
 APACHE_NOTICE = """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the
 License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
@@ -47,6 +82,14 @@ You should have received a copy of the GNU General Public License along with thi
 <https://www.gnu.org/licenses/>.
 """
 
+GPL_2_NOTICE = GPL_NOTICE.replace("version 3", "version 2").replace("software: you", "software; you")
+
+LGPL_NOTICE = GPL_NOTICE.replace("GNU General", "GNU Lesser General").replace("program", "library")
+
+LGPL_2_NOTICE = LGPL_NOTICE.replace("version 3", "version 2.1").replace("software: you", "software; you")
+
+AGPL_NOTICE = GPL_NOTICE.replace("GNU General", "GNU Affero General")
+
 MPL_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -60,12 +103,19 @@ TEMPLATES: list[tuple[str, str]] = [
     ("ISC", "Released under the ISC License."),
     ("Apache-2.0", APACHE_NOTICE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("GPL-3.0", GPL_NOTICE),
+    ("GPL-2.0", GPL_2_NOTICE),
+    ("LGPL-3.0", LGPL_NOTICE),
+    ("LGPL-2.1", LGPL_2_NOTICE),
+    ("AGPL-3.0", AGPL_NOTICE),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", MPL_NOTICE),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -73,4 +123,5 @@ TEMPLATES: list[tuple[str, str]] = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    *((file.stem, file.read_text().partition(APPENDIX)[0]) for file in sorted(FILES.glob("*.txt"))),
 ]

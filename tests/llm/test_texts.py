@@ -128,3 +128,23 @@ def test_licences_within_sentences_and_between_paragraphs(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["licence"] for r in licences.licence_report(docs).collect()}
     assert found == {0: "MIT", 1: "MIT", 2: None}
+
+
+def test_every_licence_alone_and_inside_other_text(spark):
+    long = [(licence, text.strip()) for licence, text in licences.TEMPLATES if len(text) > 300]
+    assert {licence for licence, _ in long} >= {
+        "MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+        "AGPL-3.0", "MPL-2.0", "Unlicense",
+    }
+    prose = "\n\n".join(f"Paragraph {i} tells of rivers, hills and the weather of day {i}." for i in range(60))
+    texts = [form for _, text in long for form in (text, f"{prose}\n\n{text}\n\n{prose}", f"{prose} {text} {prose}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["licences"] for r in licences.licence_report(docs.repartition(4)).collect()}
+    assert [found[i] for i in range(len(texts))] == [[licence] for licence, _ in long for _ in range(3)]
+
+
+def test_licence_without_its_end(spark):
+    bsd = dict(reversed(licences.TEMPLATES))["BSD-3-Clause"].strip()
+    text = "About rivers.\n\n" + bsd.rpartition("WHETHER IN CONTRACT")[0] + "\n\n" + "Hills and weather. " * 60
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licences.licence_report(docs).first()["licence"] == "BSD-3-Clause"
