@@ -15,11 +15,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.storage import cut
@@ -40,6 +41,11 @@ def text_digests(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(digest, "doc_id long, digest binary")
 
 
+def text_digest(text: Column) -> Column:
+    """The digest of ``text_digests`` as a column expression."""
+    return F.unhex(F.sha2(F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase).cast("binary"), 256))
+
+
 def bucket_of(n_buckets: int):
     return F.pmod(F.xxhash64("digest"), F.lit(n_buckets)).alias("bucket")
 
@@ -151,10 +157,8 @@ def exact_duplicates(digests: DataFrame, first_recent: int) -> DataFrame:
     groups = cut(
         history.withColumn("recent", F.lit(True)).unionByName(arrivals.withColumn("recent", F.lit(False))), "groups"
     )
-    # a group is known by the document that stays; one without any id, by its digest
-    name = F.coalesce(F.col("keep_id").cast("string").cast("binary"), F.col("digest"))
-    sizes = groups.groupBy(name.alias("name")).agg(F.sum("n").alias("group_size"))
-    sized = groups.withColumn("name", name).join(sizes, "name").select("recent", "digest", "keep_id", "group_size")
+    sizes = groups.groupBy("digest").agg(F.sum("n").alias("group_size"))
+    sized = groups.join(sizes, "digest").select("recent", "digest", "keep_id", "group_size")
     return flagged.join(sized, ["recent", "digest"]).select("doc_id", "digest", "keep_id", "group_size")
 
 
