@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from marquee.llm import (
     exact_dedup,
+    fill_middle,
+    filter_audit,
     fingerprints,
     languages,
     licences,
     mixing,
     near_duplicates,
     quality,
+    repeated_passages,
     secret_scan,
     tokens,
     warc,
@@ -103,3 +106,24 @@ def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence that every document names or quotes, if any."""
     return licences.licence_report(_table(spark, tables_dir, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one has too."""
+    kept = repeated_passages.remove_repeats(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rearrange_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fill-in-middle examples of all documents, cut between lines, and a digest of each text restored from its example."""
+    examples = fill_middle.fill_in_middle(_table(spark, tables_dir, "documents"), seed=7)
+    return fill_middle.restore_texts(examples).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
+
+
+def audit_document_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove from all documents, at each step of every order."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return filter_audit.audit_filters(docs, labels)
