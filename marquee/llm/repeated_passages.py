@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import compress
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -98,16 +98,18 @@ class Pack:
         self.words = [(text or b"").split() for text in rows.column(1).to_pylist()]  # at \x20 and \x09-\x0D
         self.counts = np.array([len(words) for words in self.words], np.int64)
         self.codes = np.fromiter(
-            (xxhash.xxh3_64_intdigest(word) for words in self.words for word in words), np.uint64, int(self.counts.sum())
+            map(xxhash.xxh3_64_intdigest, chain.from_iterable(self.words)), np.uint64, int(self.counts.sum())
         )
         self.place = np.arange(len(self.codes)) - np.repeat(np.cumsum(self.counts) - self.counts, self.counts)
         self.left = np.repeat(self.counts, self.counts) - self.place
         self.ids = np.repeat(np.array([NO_ID if i is None else i for i in self.doc_ids], np.int64), self.counts)
 
-    def _roll(self, starts: np.ndarray, length: int, multiplier: np.uint64) -> np.ndarray:
-        rolled = np.zeros(len(starts), np.uint64)
+    def _roll(self, length: int, multiplier: np.uint64) -> np.ndarray:
+        """A hash of the ``length`` words from each word on; without meaning where the words run out."""
+        rolled = np.zeros(max(0, len(self.codes) - length + 1), np.uint64)
         for i in range(length):
-            rolled = (rolled ^ self.codes[starts + i]) * multiplier
+            rolled ^= self.codes[i : i + len(rolled)]
+            rolled *= multiplier
             rolled ^= rolled >> np.uint64(29)
         return rolled
 
@@ -115,8 +117,8 @@ class Pack:
         """The windows of ``length`` words in documents long enough for a repeat, or only those at the words ``near``."""
         inside = (self.left >= length) & (self.left + self.place >= REPEAT_WORDS)
         starts = np.flatnonzero(inside if near is None else inside & near)
-        hashes, first, group = np.unique(self._roll(starts, length, IDENTITY), return_index=True, return_inverse=True)
-        buckets = (self._roll(starts[first], length, DEAL) % np.uint64(n_buckets)).astype(np.int64)
+        hashes, first, group = np.unique(self._roll(length, IDENTITY)[starts], return_index=True, return_inverse=True)
+        buckets = (self._roll(length, DEAL)[starts[first]] % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
         order = np.argsort(buckets, kind="stable")
         renamed = np.empty_like(order)
         renamed[order] = np.arange(len(order))
@@ -159,7 +161,7 @@ def _questions(pack: int, windows: Windows, columns: dict[str, Callable[[slice],
     buckets, edges = np.unique(windows.buckets, return_index=True)
     parts = [slice(a, b) for a, b in zip(edges, [*edges[1:], len(windows.buckets)][: len(edges)], strict=True)]
     made = {name: pa.array([column(part) for part in parts], pa.binary()) for name, column in columns.items()}
-    return pa.RecordBatch.from_pydict({"bucket": pa.array(buckets), "pack": pa.array([pack] * len(parts), pa.int64()), **made})
+    return pa.RecordBatch.from_pydict({"bucket": pa.array(buckets, pa.int64()), "pack": pa.array([pack] * len(parts), pa.int64()), **made})
 
 
 def _answer(asked: DataFrame, kind: str, decide: Callable[[pd.DataFrame, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
