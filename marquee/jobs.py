@@ -21,8 +21,10 @@ from marquee.operators import catalog as cat
 from marquee.operators import likes as lk
 from marquee.operators import neighbors as nb
 from marquee.operators import scoring as sc
+from marquee.operators.audiences import also_rated
 from marquee.operators.popularity import approx_movie_raters as _approx_movie_raters
 from marquee.plans import details as dt
+from marquee.plans import factors as fct
 from marquee.plans import search as srch
 from marquee.plans.recommend import recommend
 from marquee.sources import metadata as meta
@@ -551,3 +553,37 @@ def evaluate_holdout_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = history.held.join(movies.select("movieId"), "movieId", "left_semi")
     recs = recommend(history.likes, history.known, interactions, movies, uf, mf, ev.VISITOR, neighbors=history.neighbors())
     return ev.ranking_quality(recs, held).select(F.timestamp_micros(F.lit(history.cutoff)).alias("cutoff"), "*")
+
+
+def _keyed(table: DataFrame, key: str, path: str) -> DataFrame:
+    """``table`` written in ranges of ``key``, so that a look-up of one key reads one part of one file."""
+    return materialize(table.repartitionByRange(key).sortWithinPartitions(key), path)
+
+
+def recommend_for_all_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """userId, rank, movieId, score: each user's ten best unseen catalog movies, stored by userId."""
+    tables = _t(spark, tables_dir, "user_factors", "movie_factors", "movies", "interactions")
+    return _keyed(fct.recommend_for_all_users(*tables), "userId", _out(spark, out_dir, "user_recommendations"))
+
+
+def similar_movies_by_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, rank, similar_movieId, cosine: the ten movies with the most similar factors of each."""
+    return fct.similar_movies(*_t(spark, tables_dir, "movie_factors", "movies"))
+
+
+def visitor_factors(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """session_id, features: factors of every session from its final liked list, stored by session_id."""
+    (movie_factors,) = _t(spark, tables_dir, "movie_factors")
+    liked = lk.fold_likes(_clicks(spark, tables_dir))
+    return _keyed(fct.visitor_factors(liked, movie_factors), "session_id", _out(spark, out_dir, "visitor_factors"))
+
+
+def also_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, rank, similar_movieId, common_raters, similarity: what each movie's viewers also rated."""
+    return also_rated(*_t(spark, tables_dir, "ratings", "movies"))
+
+
+def unanswered_searches(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """query, searches, last_issued_at, hidden_by_limit: title searches that found nothing."""
+    (queries,) = _t(spark, tables_dir, "search_queries")
+    return srch.unanswered_searches(queries, _title_index(spark, tables_dir, index_dir))

@@ -24,7 +24,7 @@ from marquee.plans.recommend import recommend
 from marquee.sources import metadata as meta
 from marquee.sources.requests import liked_pairs, parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, table_path
-from marquee.storage import VersionedTable, cut, exists, new_output_dir
+from marquee.storage import VersionedTable, cut, new_output_dir
 from marquee.streaming.io import read_batches, read_stream, run_available, write_batch
 
 RECS = T.StructType(
@@ -135,11 +135,7 @@ def search_stream(
     """request_id, rank, movieId, title, genres for title searches arriving on a stream."""
     out = out_dir or new_output_dir(spark, "search_stream")
     (movies,) = _static(spark, tables_dir, "movies")
-    index_path = os.path.join(out, "title_index")
-    if exists(spark, os.path.join(index_path, "vocabulary", "_SUCCESS")):
-        index = srch.TextIndex.load(spark, index_path, "movieId")
-    else:
-        index = srch.TextIndex.build(movies, "movieId", "title", index_path)
+    index = srch.TextIndex.open(movies, "movieId", "title", os.path.join(out, "title_index"))
     queries = read_stream(spark, table_path(tables_dir, "search_queries"), SCHEMAS["search_queries"], max_files_per_trigger)
     hits_root = os.path.join(out, "hits")
 
