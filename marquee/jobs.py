@@ -32,7 +32,8 @@ from marquee.sources import ratings as rt
 from marquee.sources.records import export_records, import_records, json_lines
 from marquee.sources.requests import liked_pairs, parse_like_requests as _parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, scan_ratings as _scan_ratings
-from marquee.storage import VersionedTable, cut, exists, materialize, new_output_dir
+from marquee.storage import cut, exists, materialize, new_output_dir
+from marquee.stored_table import StoredTable, hashed
 
 POSTER_BASE = dt.DEFAULT_POSTER_BASE
 
@@ -329,8 +330,8 @@ def ingest_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 def upsert_latest_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The current rating of every (user, movie), merged into the stored table at ``out_dir``."""
     (ratings,) = _t(spark, tables_dir, "ratings")
-    table = VersionedTable(spark, _out(spark, out_dir, "latest_ratings"))
-    return table.write(rt.merge_latest_ratings(table.read(), ratings))
+    table = StoredTable(spark, _out(spark, out_dir, "latest_ratings"), hashed("userId"))
+    return table.merge(ratings, rt.merge_latest_ratings)
 
 
 def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,8 +343,8 @@ def approx_movie_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_metadata_responses(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The landed table at ``out_dir``: current response per (tmdbId, endpoint)."""
     (responses,) = _t(spark, tables_dir, "metadata_responses")
-    table = VersionedTable(spark, _out(spark, out_dir, "landed_metadata"))
-    return table.write(meta.merge_responses(table.read(), responses))
+    table = StoredTable(spark, _out(spark, out_dir, "landed_metadata"), hashed("tmdbId"))
+    return table.merge(responses, meta.merge_responses)
 
 
 def metadata_fetch_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """A stored table of liked lists, merged batch by batch from raw click events.
 
-The store keeps two versioned tables: ``clicks`` (session_id, seq, action,
+The store keeps two tables in parts by session: ``clicks`` (session_id, seq, action,
 movieId), the cleaned click log in long form, and ``lists`` (session_id,
 liked_movies, last_seq). Keeping the log is what lets a late click (one whose
 seq is below clicks already merged) take its place by seq: the sessions a
-batch touches are replayed from their full logs with the distributed fold,
-while untouched sessions are carried over unchanged. The log is never held
+batch touches are replayed from their full logs with the distributed fold. Only the
+parts that hold those sessions are read and written. The log is never held
 as one value per session, so a very long session is no harder than many
 short ones.
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators import likes as lk
-from marquee.storage import VersionedTable
+from marquee.stored_table import StoredTable, hashed
 
 LIST_COLUMNS = ["session_id", "liked_movies", "last_seq"]
 CLICK_COLUMNS = ["session_id", "seq", "action", "movieId"]
@@ -29,8 +29,8 @@ CLICK_COLUMNS = ["session_id", "seq", "action", "movieId"]
 
 class LikedListStore:
     def __init__(self, spark: SparkSession, path: str):
-        self.clicks = VersionedTable(spark, os.path.join(path, "clicks"))
-        self.table = VersionedTable(spark, os.path.join(path, "lists"))
+        self.clicks = StoredTable(spark, os.path.join(path, "clicks"), hashed("session_id"))
+        self.table = StoredTable(spark, os.path.join(path, "lists"), hashed("session_id"))
 
     def lists(self) -> DataFrame | None:
         """session_id, liked_movies, last_seq of the newest version."""
@@ -39,9 +39,12 @@ class LikedListStore:
 
     def merge(self, events: DataFrame) -> DataFrame:
         """Merge raw like events into the store; returns the new lists."""
-        all_clicks, lists = merge_lists(self.clicks.read(), self.table.read(), events)
-        self.clicks.write(all_clicks)
-        return self.table.write(lists)
+        clicks, table = self.clicks.latest(), self.table.latest()
+        parts = self.clicks.parts_of(events)
+        all_clicks, lists = merge_lists(self.clicks.rows(clicks, parts), self.table.rows(table, parts), events)
+        self.clicks.replace(clicks, all_clicks, parts)
+        self.table.replace(table, lists, parts)
+        return self.lists()
 
 
 def merge_lists(

@@ -92,45 +92,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-class VersionedTable:
-    """A keyed table kept as immutable versions ``v=000001.<id>``, ``v=000002.<id>``, ...
-
-    A merge reads the newest complete version and writes the merged rows as
-    the next version under a name no other attempt uses, so nothing is ever
-    overwritten or deleted: a failed or repeated merge leaves the last good
-    version readable. A version is complete once Spark's ``_SUCCESS`` marker
-    is written.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def versions(self) -> list[tuple[int, str]]:
-        out = []
-        for name in list_dirs(self.spark, self.path):
-            if name.startswith("v=") and exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                out.append((int(name[2:].split(".")[0]), name))
-        return sorted(out)
-
-    def read(self, schema=None) -> DataFrame | None:
-        vs = self.versions()
-        if not vs:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(f"{self.path}/{vs[-1][1]}")
-
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return it read back."""
-        vs = self.versions()
-        nxt = (vs[-1][0] + 1) if vs else 1
-        target = f"{self.path}/v={nxt:06d}.{uuid.uuid4().hex[:12]}"
-        df.write.parquet(target)
-        return self.spark.read.schema(df.schema).parquet(target)
-
-
 def cut(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once, write it to the shared folder and return it read back.
 

@@ -21,10 +21,12 @@ from pyspark.sql import types as T
 from marquee.plans import search as srch
 from marquee.plans.likes import LikedListStore
 from marquee.plans.recommend import recommend
+from marquee.plans.trending import add_likes, daily_likes, most_liked
 from marquee.sources import metadata as meta
 from marquee.sources.requests import liked_pairs, parse_like_requests
 from marquee.sources.tables import SCHEMAS, read_table, table_path
-from marquee.storage import VersionedTable, cut, new_output_dir
+from marquee.storage import cut, new_output_dir
+from marquee.stored_table import StoredTable, hashed
 from marquee.streaming.io import read_batches, read_stream, run_available, write_batch
 
 RECS = T.StructType(
@@ -89,7 +91,7 @@ def live_recommendations_stream(
     out = out_dir or new_output_dir(spark, "live_recommendations")
     rec = _Recommender(spark, tables_dir)
     store = LikedListStore(spark, os.path.join(out, "lists"))
-    current = VersionedTable(spark, os.path.join(out, "recommendations"))
+    current = StoredTable(spark, os.path.join(out, "recommendations"), hashed("session_id"))
     events = read_stream(spark, table_path(tables_dir, "like_events"), SCHEMAS["like_events"], max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -97,10 +99,11 @@ def live_recommendations_stream(
         touched = clicks.select("session_id").distinct()
         lists = store.merge(clicks).join(touched, "session_id", "left_semi")
         fresh = rec(lists.select("session_id", F.explode(F.array_distinct("liked_movies")).alias("movieId")), "session_id")
-        earlier = current.read()
-        if earlier is not None:
-            fresh = earlier.join(touched, "session_id", "left_anti").unionByName(fresh)
-        current.write(fresh)
+
+        def replaced(earlier: DataFrame | None, sessions: DataFrame) -> DataFrame:
+            return fresh if earlier is None else earlier.join(sessions, "session_id", "left_anti").unionByName(fresh)
+
+        current.merge(touched, replaced)
 
     run_available(events.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"), "live_recommendations_stream")
     recs = current.read()
@@ -151,18 +154,49 @@ def search_stream(
     return read_batches(spark, hits_root, hits).drop("batch")
 
 
+def trending_movies_stream(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """day, rank, movieId, title, sessions: each day's ten most liked movies, kept current as clicks stream in.
+
+    A movie counts the sessions that liked it on the day, by the time of the
+    click; unlikes take nothing back. The sessions are stored by day under
+    ``out_dir/likes``, so a late click only has its own day counted again, and
+    that day's rows under ``out_dir/trending`` replaced.
+    """
+    out = out_dir or new_output_dir(spark, "trending_movies")
+    (movies,) = _static(spark, tables_dir, "movies")
+    likes = StoredTable(spark, os.path.join(out, "likes"), F.col("day"))
+    trending = StoredTable(spark, os.path.join(out, "trending"), F.col("day"))
+    events = read_stream(spark, table_path(tables_dir, "like_events"), SCHEMAS["like_events"], max_files_per_trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        clicks = cut(daily_likes(batch), "daily_likes")
+        days = likes.parts_of(clicks)
+        likes.merge(clicks, add_likes)
+        # counted from the store, so that a batch whose first half was done before a failure is finished
+        top = most_liked(likes.rows(likes.latest(), days), movies) if days else None
+        if top is not None:
+            trending.replace(trending.latest(), top, days)
+
+    run_available(events.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"), "trending_movies_stream")
+    rows = trending.read()
+    empty = "day date, rank int, movieId bigint, title string, sessions bigint"
+    return spark.createDataFrame([], empty) if rows is None else rows
+
+
 def land_metadata_stream(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """The landed table (latest fetch per tmdbId and endpoint), merged batch by batch."""
     out = out_dir or new_output_dir(spark, "landed_metadata_stream")
-    table = VersionedTable(spark, os.path.join(out, "landed"))
+    table = StoredTable(spark, os.path.join(out, "landed"), hashed("tmdbId"))
     responses = read_stream(
         spark, table_path(tables_dir, "metadata_responses"), SCHEMAS["metadata_responses"], max_files_per_trigger
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        table.write(meta.merge_responses(table.read(), batch))
+        table.merge(cut(batch, "responses"), meta.merge_responses)
 
     run_available(responses.writeStream.foreachBatch(sink), os.path.join(out, "checkpoint"), "land_metadata_stream")
     landed = table.read()

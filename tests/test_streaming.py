@@ -50,6 +50,8 @@ def _land(files, landing, names):
         (sj.recommend_requests_stream, "rec_requests", "received_at", "recommend_for_requests", False),
         (sj.search_stream, "search_queries", "issued_at", "search_titles", False),
         (sj.live_recommendations_stream, "like_events", "received_at", "recommend_for_sessions", False),
+        (sj.trending_movies_stream, "like_events", "received_at", "trending_movies_stream", False),
+        (sj.trending_movies_stream, "like_events", "ts", "trending_movies_stream", True),
     ],
 )
 def test_stream_equals_batch_after_restart(spark, data_root, tmp_path, job, table, order_col, sql, reverse):
@@ -79,3 +81,10 @@ def test_liked_lists_keep_large_ids_beside_missing_ones(spark, tmp_path):
     stamped.write.parquet(str(tmp_path / "tables" / "like_events.parquet"))
     lists = sj.fold_likes_stream(spark, str(tmp_path / "tables"), out_dir=str(tmp_path / "out"))
     assert sorted(map(tuple, lists.collect())) == [(1, [large], 2), (2, [], 5)]
+
+
+def test_search_stream_goes_on_after_an_interrupted_index_build(spark, data_root, tmp_path):
+    unfinished = tmp_path / "out" / "title_index" / "build-1" / "postings"
+    spark.range(3).write.parquet(str(unfinished))
+    tables = data_root / "odd"
+    assert_same(sj.search_stream(spark, str(tables), out_dir=str(tmp_path / "out")), duck(tables), load_sql("search_titles"))
