@@ -52,7 +52,7 @@ def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents")).drop("set_key")
 
 
 def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,13 +92,14 @@ def mix_sources(
     """Decides how often the mix takes each document of ``doc_id, source, size``.
 
     The budget is ``budget_share`` times the words of all documents. Returns
-    ``doc_id, size, source_size, target, passes``, one row per input row;
-    ``passes`` is 0 to ``max_passes``. The same input gives the same mix in
+    ``doc_id, size, source, copy, source_size, target, passes``, one row per
+    input row; ``passes`` is 0 to ``max_passes``, and ``copy`` numbers equal rows. The same input gives the same mix in
     any partitioning.
 
     Edge cases: null sources form one source; documents without words are
     never taken; rows that repeat a doc_id are documents of their own and, when
-    equal, interchangeable; an empty table gives an empty one. Other columns
+    equal, interchangeable, and so are rows without one; an empty table gives
+    an empty one. Other columns
     are ignored.
     """
     named = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))  # a join key for null sources too
@@ -136,13 +137,14 @@ def mix_sources(
 
     # rows that repeat a document share its passes evenly
     copies = sized.groupBy("doc_id", "size", "key").agg(F.count("*").alias("copies"))
-    taken = copies.join(taken, ["doc_id", "size", "key"], "left").select(
-        "doc_id", "size", "key", "copies", F.coalesce("n", F.lit(0)).alias("n")
+    same = [copies[name].eqNullSafe(taken[name]) for name in ("doc_id", "size", "key")]
+    taken = copies.join(taken, same, "left").select(
+        copies["doc_id"], copies["size"], copies["key"], "copies", F.coalesce("n", F.lit(0)).alias("n")
     )
     each = F.explode(F.sequence(F.lit(1), F.col("copies")))
     share = F.floor(F.col("n") / F.col("copies")) + (F.col("copy") <= F.col("n") % F.col("copies")).cast("long")
     return (
         taken.withColumn("copy", each)
         .join(targets, "key")
-        .select("doc_id", "size", "source_size", "target", share.alias("passes"))
+        .select("doc_id", "size", source, "copy", "source_size", "target", share.alias("passes"))
     )

@@ -5,14 +5,15 @@ match of the split pattern. Decoding concatenates the pieces of the ids. Token
 ids are packed as little-endian unsigned 32-bit integers in one
 binary value per text, the layout that training shards use.
 
-The rank file is read where the job starts and travels with the tasks (under
-a megabyte), so executors need no copy of it.
+The rank file is read where the job starts and broadcast (under a megabyte), so
+executors need no copy of it.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, Path(path).read_bytes().splitlines())}
 
 
+class Tokenizer:
+    """The rank table and what is made of it; sent to each Python worker once and kept there."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+
+    def __getstate__(self) -> dict:
+        return {"ranks": self.ranks}
+
+    @cached_property
+    def encoding(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+
+    @cached_property
+    def pieces(self) -> list[bytes]:
+        pieces = [b""] * (max(self.ranks.values()) + 1)
+        for piece, rank in self.ranks.items():
+            pieces[rank] = piece
+        return pieces
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], name: str = "token_ids") -> DataFrame:
     """Adds the packed token ids of ``text`` as binary column ``name``, replacing one of that name.
 
@@ -43,9 +65,10 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], name: str = "token_id
     kept = [c for c in docs.columns if c != name]
     schema = StructType([*docs.select(kept).schema.fields]).add(name, BinaryType())
     text_at = kept.index("text")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(ranks))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        bpe = tokenizer.value.encoding
         for batch in small_batches(batches):
             texts = batch.column(text_at).to_pylist()
             ids = [np.array(bpe.encode_ordinary(text or ""), "<u4").tobytes() for text in texts]
@@ -59,11 +82,10 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token
     kept = [c for c in encoded.columns if c != name]
     schema = StructType([*encoded.select(kept).schema.fields]).add(name, BinaryType())
     ids_at = kept.index(ids)
+    tokenizer = encoded.sparkSession.sparkContext.broadcast(Tokenizer(ranks))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = [b""] * (max(ranks.values()) + 1)
-        for piece, rank in ranks.items():
-            pieces[rank] = piece
+        pieces = tokenizer.value.pieces
         for batch in small_batches(batches):
             packed = pc.fill_null(batch.column(ids_at), b"").to_pylist()
             texts = [b"".join(map(pieces.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in packed]

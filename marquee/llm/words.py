@@ -39,7 +39,7 @@ BY_KIND = np.array(
     [SPACE if not BY_SPACE[b] else LETTER if b >= 128 or chr(b).isalnum() else MARK for b in range(256)], np.uint8
 )
 BYTE_CODES = scramble(np.arange(1, 257, dtype=np.uint64))
-POWERS = np.cumprod(np.full(4096, MULTIPLIER))
+POWERS = np.cumprod(np.full(4096, MULTIPLIER))  #: for the bytes of a run, which is rarely longer
 
 
 def run_codes(text: bytes, kinds: np.ndarray = BY_SPACE) -> np.ndarray:
@@ -51,7 +51,9 @@ def run_codes(text: bytes, kinds: np.ndarray = BY_SPACE) -> np.ndarray:
     starts = np.append(0, np.flatnonzero(kind[1:] != kind[:-1]) + 1)
     lengths = np.diff(starts, append=len(raw))
     place = np.arange(len(raw)) - np.repeat(starts, lengths)
-    codes = np.add.reduceat(BYTE_CODES[raw] * POWERS[place & (len(POWERS) - 1)], starts)
+    longest = int(lengths.max())
+    powers = POWERS if longest <= len(POWERS) else np.cumprod(np.full(longest, MULTIPLIER))
+    codes = np.add.reduceat(BYTE_CODES[raw] * powers[place], starts)
     return scramble(codes + lengths.astype(np.uint64))[kind[starts] != SPACE]
 
 
