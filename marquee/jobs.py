@@ -22,6 +22,7 @@ from marquee.operators import likes as lk
 from marquee.operators import neighbors as nb
 from marquee.operators import scoring as sc
 from marquee.operators.audiences import also_rated
+from marquee.operators.minhash import approx_similar_users as _approx_similar_users
 from marquee.operators.popularity import approx_movie_raters as _approx_movie_raters
 from marquee.plans import details as dt
 from marquee.plans import factors as fct
@@ -584,6 +585,11 @@ def also_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return also_rated(*_t(spark, tables_dir, "ratings", "movies"))
 
 
+def approx_similar_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """userId, rank, similar_userId, common_movies, similarity: about the three raters most like each other one."""
+    return _approx_similar_users(*_t(spark, tables_dir, "ratings"))
+
+
 def unanswered_searches(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
     """query, searches, last_issued_at, hidden_by_limit: title searches that found nothing."""
     (queries,) = _t(spark, tables_dir, "search_queries")
