@@ -138,3 +138,27 @@ def test_matching_starts_from_the_rarest_word(spark):
     found = ops.phrase_matches(qkeys, index.postings, exp, index.vocabulary, "id")
     got = sorted((" ".join(r["qt"]), r["id"], r["start"]) for r in found.collect())
     assert got == [("and the", i, 2) for i in range(21)] + [("the owl and", 20, 0)]
+
+
+def test_a_search_reads_only_the_folders_of_its_words(spark, tmp_path):
+    words = [f"word{i}" for i in range(400)]
+    docs = spark.createDataFrame([(i, " ".join(words[i : i + 4])) for i in range(397)], "movieId long, title string")
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    before = {name: spark.conf.get(name, None) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        index = TextIndex.build(docs, "movieId", "title", str(tmp_path / "index"))
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    folders = {row["part"] for row in index.parts.collect()}
+    assert len(folders) > 3
+    one = index.postings_of(spark.createDataFrame([("word7",)], "term string"))
+    assert one.count() == 4
+    (home,) = (row["part"] for row in index.parts.where("term = 'word7'").collect())
+    scan = re.search(r"PartitionFilters: \[(.*?)\]", one._jdf.queryExecution().executedPlan().toString())[1]
+    assert re.findall(r"= (\d+)", scan) == [str(home)]
+    queries = [(1, "word7 word8 word9"), (2, "word9 word11"), (3, "Word398")]
+    found = match_phrase_prefix(spark.createDataFrame(queries, "request_id long, q string"), index)
+    assert {(r["request_id"], r["movieId"]) for r in found.collect()} == {(1, 6), (1, 7), (3, 395), (3, 396)}
