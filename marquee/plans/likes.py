@@ -40,7 +40,7 @@ class LikedListStore:
     def merge(self, events: DataFrame) -> DataFrame:
         """Merge raw like events into the store; returns the new lists."""
         clicks, table = self.clicks.latest(), self.table.latest()
-        parts = self.clicks.parts_of(events)
+        parts = self.clicks.touched_parts(table, events)
         all_clicks, lists = merge_lists(self.clicks.rows(clicks, parts), self.table.rows(table, parts), events)
         self.clicks.replace(clicks, all_clicks, parts)
         self.table.replace(table, lists, parts)

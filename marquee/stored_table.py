@@ -111,8 +111,14 @@ class StoredTable:
         """The parts that ``rows`` belong to."""
         return sorted(row[0] for row in rows.select(self.part).distinct().collect())
 
-    def replace(self, start: Manifest, rows: DataFrame, parts: list[str]) -> DataFrame:
-        """Puts ``rows`` in place of all rows of ``parts``, in the version after ``start``, and returns the table.
+    def touched_parts(self, start: Manifest, batch: DataFrame) -> list[str] | None:
+        """The parts of ``batch``, or None, for all, where nothing is stored yet."""
+        return None if start.schema is None else self.parts_of(batch)
+
+    def replace(self, start: Manifest, rows: DataFrame, parts: list[str] | None) -> DataFrame:
+        """Puts ``rows`` in place of all rows of ``parts`` (None: of the whole table) and returns the table.
+
+        The new version is the one after ``start``.
 
         Raises WriteConflict where that version exists already.
         """
@@ -121,14 +127,15 @@ class StoredTable:
         dealt = rows.withColumn(PART, self.part).hint("rebalance", PART)
         dealt.write.partitionBy(PART).parquet(f"{self.path}/{attempt}")
         written = {name.removeprefix(f"{PART}="): f"{attempt}/{name}" for name in list_dirs(self.spark, f"{self.path}/{attempt}")}
-        if not written.keys() <= set(parts):
+        if parts is not None and not written.keys() <= set(parts):
             raise ValueError(f"rows of parts {sorted(written.keys() - set(parts))} were not to be replaced")
-        kept = {part: folder for part, folder in start.folders.items() if part not in parts}
+        kept = {part: folder for part, folder in start.folders.items() if parts is not None and part not in parts}
         made = Manifest(start.version + 1, rows.schema, kept | written)
         self._commit(made)
         return self.rows(made)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame:
         """Replaces the parts that ``batch`` touches by ``combine(their stored rows, batch)``; returns the table."""
-        start, parts = self.latest(), self.parts_of(batch)
+        start = self.latest()
+        parts = self.touched_parts(start, batch)
         return self.replace(start, combine(self.rows(start, parts), batch), parts)
