@@ -17,22 +17,37 @@ import hashlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.words import small_batches
-from marquee.storage import cut
+from marquee.llm.words import scramble, small_batches
 
 LEAF_WORDS = 24
 LEAF_CHARS = 8 * LEAF_WORDS
 SECTION_LEAVES = 16
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """A text without usable spaces, cut after characters picked by a hash of them and the two before."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    mixed = codes.copy()
+    mixed[1:] += codes[:-1] << np.uint64(21)
+    mixed[2:] += codes[:-2] << np.uint64(42)
+    start = 0
+    for end in (np.flatnonzero(scramble(mixed) % np.uint64(LEAF_CHARS // 2) == 0) + 1).tolist():
+        if end - start >= LEAF_CHARS // 4:
+            yield text[start:end]
+            start = end
+    if start < len(text):
+        yield text[start:]
+
+
 def _passages(text: str) -> Iterator[str]:
-    """Lines; long ones are cut after words whose hash allows it, and long words at fixed steps."""
+    """Lines; long ones are cut after words whose hash allows it, and long words between their characters."""
     for line in text.splitlines(keepends=True):
         if len(line) <= LEAF_CHARS:
             yield line
@@ -40,27 +55,41 @@ def _passages(text: str) -> Iterator[str]:
         start = at = 0
         for word in line.split(" "):
             at += len(word) + 1
-            if len(word) > LEAF_CHARS or xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) % LEAF_WORDS == 0:
+            if len(word) > LEAF_CHARS:
+                yield from _pieces(line[start:at])
+            elif xxhash.xxh32_intdigest(word.encode("utf-8", "surrogatepass")) % LEAF_WORDS == 0:
                 yield from (line[i : min(i + LEAF_CHARS, at)] for i in range(start, min(at, len(line)), LEAF_CHARS))
-                start = at
+            else:
+                continue
+            start = at
         if start < len(line):
             yield line[start:]
 
 
 def fingerprint(text: str) -> str:
-    """The Merkle tree of a text, as a string."""
-    sections, leaves = [], []
+    """The Merkle tree of a text, as a string.
+
+    Leaves and sections are named by the first 12 hex digits of their hashes;
+    what lies above them is hashed over the whole ones.
+    """
+    branches, leaves, hashes, whole = [], [], [], hashlib.sha256()
+
+    def close() -> None:
+        section = xxhash.xxh3_128_digest(b"".join(hashes))
+        whole.update(section)
+        branches.append(" ".join([section.hex()[:12], *leaves]))
+        leaves.clear()
+        hashes.clear()
+
     for passage in _passages(text):
-        leaf = xxhash.xxh3_64_hexdigest(passage.encode("utf-8", "surrogatepass"))[:12]
-        leaves.append(f"{leaf}:{len(passage)}")
-        if int(leaf[-4:], 16) % SECTION_LEAVES == 0:
-            sections.append(leaves)
-            leaves = []
+        leaf = xxhash.xxh3_128_digest(passage.encode("utf-8", "surrogatepass"))
+        hashes.append(leaf)
+        leaves.append(f"{leaf.hex()[:12]}:{len(passage)}")
+        if leaf[0] % SECTION_LEAVES == 0:
+            close()
     if leaves:
-        sections.append(leaves)
-    branches = [" ".join([xxhash.xxh3_64_hexdigest(" ".join(leaves))[:12], *leaves]) for leaves in sections]
-    root = hashlib.sha256("|".join(branch[:12] for branch in branches).encode()).hexdigest()[:32]
-    return "|".join([root, *branches])
+        close()
+    return "|".join([whole.hexdigest()[:32], *branches])
 
 
 def changed_leaves(old: str, new: str) -> tuple[Counter, Counter]:
@@ -107,57 +136,49 @@ def with_next_document(
 ) -> DataFrame:
     """``compare(text, next text)`` for each document and the one after it by descending doc_id.
 
-    The document after the last is the first. The table is range-sorted once
-    and each task compares neighbours while it streams; the first and last
-    document of every task are kept with their texts and matched up in a
-    second, small pass. ``schema`` and ``ddl`` describe what ``compare``
-    returns. Equal ids are ordered by text; a null text is an empty one.
+    The document after the last is the first. The ids are cut into ranges of
+    about equal numbers of rows, and each range gets a copy of the document
+    that follows it, so every task compares neighbours while it streams and
+    the texts move once. ``schema`` and ``ddl`` describe what ``compare``
+    returns. Rows without an id come last; equal ids are ordered by text; a
+    null text is an empty one.
     """
-    fields = pa.schema([("doc_id", pa.int64()), *schema, ("edge", pa.string()), ("first", pa.bool_()), ("part", pa.int64())])
-    columns = f"doc_id long, {ddl}, edge string, first boolean, part long"
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    order = (F.col("doc_id").desc_nulls_last(), F.col("text"))
+    n_ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = [i / n_ranges for i in range(1, n_ranges)]
+    cuts = sorted(set(docs.approxQuantile("doc_id", shares, 0.1 / n_ranges))) if shares else []
+    texts = docs.select(
+        (-F.col("doc_id")).alias("place"), F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("double").alias("id")
+    )
+    if len(cuts) > 0:
+        edges = [float("-inf"), *cuts, float("inf")]
+        texts = Bucketizer(splits=edges, inputCol="id", outputCol="range", handleInvalid="keep").transform(texts)
+    else:
+        texts = texts.withColumn("range", F.lit(0.0))
+    # high ids come first, and rows without an id last
+    part = F.when(F.col("id").isNull(), len(cuts) + 1).otherwise(len(cuts) - F.col("range")).cast("int")
+    texts = texts.select(part.alias("part"), "place", "text")
+    # the first document of each range, found by id alone: one row per task
+    tops = texts.groupBy("part").agg(F.min("place").alias("top"))
+    firsts = texts.join(F.broadcast(tops.select("top")), F.col("place").eqNullSafe(F.col("top")))
+    firsts = firsts.groupBy("part", "place").agg(F.min("text").alias("text"))
+    before = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy()))
+    copies = firsts.select(before.alias("part"), "place", "text", F.lit(True).alias("copy"))
+    dealt = texts.withColumn("copy", F.lit(False)).unionByName(copies)
+    dealt = dealt.repartition(n_ranges, "part").sortWithinPartitions("part", "copy", "place", "text")
+    fields = pa.schema([("doc_id", pa.int64()), *schema])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, held = TaskContext.get().partitionId(), None
+        held = None
         for batch in small_batches(batches):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                if held is None:
-                    rows.append({"doc_id": doc_id, "edge": text, "first": True, "part": part})
-                else:
+            for place, text, copy in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if held:
                     rows.append({"doc_id": held[0], **compare(held[1], text)})
-                held = doc_id, text
+                # a range ends with the copy of the document that follows it
+                held = None if copy else (None if place is None else -place, text)
             yield pa.RecordBatch.from_pylist(rows, fields)
-        if held:
-            yield pa.RecordBatch.from_pylist([{"doc_id": held[0], "edge": held[1], "first": False, "part": part}], fields)
-
-    ranged = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    compared = cut(
-        texts.repartitionByRange(int(ranged), order[0]).sortWithinPartitions(*order).mapInArrow(neighbours, columns),
-        "neighbours",
-    )
 
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = held = None
-        for batch in batches:
-            rows = []
-            for doc_id, text, first in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if not first:
-                    held = doc_id, text
-                elif held is None:
-                    start = text
-                else:
-                    rows.append({"doc_id": held[0], **compare(held[1], text)})
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("doc_id", pa.int64()), *schema]))
-        if held:
-            row = {"doc_id": held[0], **compare(held[1], start)}
-            yield pa.RecordBatch.from_pylist([row], pa.schema([("doc_id", pa.int64()), *schema]))
-
-    # two rows for each task of the sort above
-    ends = compared.where("part is not null").repartition(1).sortWithinPartitions("part", F.col("first").desc())
-    matched = ends.select("doc_id", "edge", "first").mapInArrow(edges, f"doc_id long, {ddl}")
-    return compared.where("part is null").select(matched.columns).unionByName(matched)
+    return dealt.select("place", "text", "copy").mapInArrow(neighbours, f"doc_id long, {ddl}")
 
 
 EDIT_FIELDS = pa.schema(

@@ -12,17 +12,18 @@ texts are scored once each, and every text then adds up table rows.
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Runs of letters; numerals such as ½ or ² are none.
+LETTERS = regex.compile(r"\p{L}+")
 UNDETERMINED = "und"
 MAX_TRAINING_DOCS = 20_000
 MAX_WORDS = 20_000

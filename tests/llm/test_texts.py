@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
+import random
 import re
 
 import numpy as np
@@ -66,6 +68,15 @@ def test_fingerprints_locate_edits(spark):
     assert fingerprints.likeness(a, fingerprints.fingerprint("")) == 0
 
 
+def test_an_inserted_character_moves_few_boundaries():
+    rng = random.Random(2)
+    for letters in ("".join(map(chr, range(0x4E00, 0x5200))), "0123456789abcdef"):
+        line = "".join(rng.choices(letters, k=3000))
+        for at in (0, 1500):
+            edited = line[:at] + letters[0] + line[at:]
+            assert fingerprints.likeness(fingerprints.fingerprint(line), fingerprints.fingerprint(edited)) > 0.8
+
+
 def test_every_document_meets_the_next_lower_id(spark):
     texts = {i: f"text number {i} " * (i % 7 + 1) for i in range(200)}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
@@ -76,6 +87,10 @@ def test_every_document_meets_the_next_lower_id(spark):
         edited = text[: len(text) - cut] + following[:cut]
         assert rows[i]["edited_fingerprint"] == fingerprints.fingerprint(edited)
         assert rows[i]["fingerprint"] == fingerprints.fingerprint(text)
+        assert rows[i]["n_chars"] == len(text)
+        assert rows[i]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert rows[i]["near_next"] == fingerprints.likeness(rows[i]["fingerprint"], fingerprints.fingerprint(following))
+        assert rows[i]["near_edited"] == fingerprints.likeness(rows[i]["fingerprint"], rows[i]["edited_fingerprint"])
     assert fingerprints.compare_with_edits(docs.limit(0)).count() == 0
     assert fingerprints.compare_with_edits(frame(spark, ODD_TEXTS)).count() == len(ODD_TEXTS)
 
@@ -83,7 +98,7 @@ def test_every_document_meets_the_next_lower_id(spark):
 def test_languages_of_unseen_words(spark):
     rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat and the dog", "en"), ("der hund und die katze", "de")] * 5)]
     model = languages.train_languages(spark.createDataFrame([*rows, (99, None, "en"), (98, "x", None)], "doc_id long, text string, lang string"))
-    texts = ["the dogs", "die hunde", "12 !", None, ""]
+    texts = ["the dogs", "die hunde", "12 ½ ² ① !", None, ""]
     found = languages.predict_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
     assert [r["lang_pred"] for r in found.orderBy("doc_id").collect()] == ["en", "de", "und", "und", "und"]
     nothing = languages.train_languages(spark.createDataFrame([], "doc_id long, text string, lang string"))
