@@ -22,11 +22,14 @@ from marquee.operators import likes as lk
 from marquee.operators import neighbors as nb
 from marquee.operators import scoring as sc
 from marquee.operators.audiences import also_rated
+from marquee.operators.fair_ratings import fair_ratings
 from marquee.operators.minhash import approx_similar_users as _approx_similar_users
 from marquee.operators.popularity import approx_movie_raters as _approx_movie_raters
 from marquee.plans import details as dt
 from marquee.plans import factors as fct
 from marquee.plans import search as srch
+from marquee.plans.explain import explain_recommendations as _explain_recommendations
+from marquee.plans.people import known_for as _known_for
 from marquee.plans.recommend import recommend
 from marquee.sources import metadata as meta
 from marquee.sources import ratings as rt
@@ -546,15 +549,9 @@ def tune_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_holdout_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """cutoff, users, positives, found, recall_at_10 of the recommender on the latest ratings."""
-    from marquee.plans import evaluation as ev
+    from marquee.plans.evaluation import evaluate_recommender
 
-    ratings, interactions, movies, uf, mf = _t(
-        spark, tables_dir, "ratings", "interactions", "movies", "user_factors", "movie_factors"
-    )
-    history = ev.split_history(ratings)
-    held = history.held.join(movies.select("movieId"), "movieId", "left_semi")
-    recs = recommend(history.likes, history.known, interactions, movies, uf, mf, ev.VISITOR, neighbors=history.neighbors())
-    return ev.ranking_quality(recs, held).select(F.timestamp_micros(F.lit(history.cutoff)).alias("cutoff"), "*")
+    return evaluate_recommender(*_t(spark, tables_dir, "ratings", "interactions", "movies"))
 
 
 def _keyed(table: DataFrame, key: str, path: str) -> DataFrame:
@@ -594,3 +591,27 @@ def unanswered_searches(spark: SparkSession, tables_dir: str, index_dir: str | N
     """query, searches, last_issued_at, hidden_by_limit: title searches that found nothing."""
     (queries,) = _t(spark, tables_dir, "search_queries")
     return srch.unanswered_searches(queries, _title_index(spark, tables_dir, index_dir))
+
+
+def title_index_stats(spark: SparkSession, tables_dir: str, index_dir: str | None = None) -> DataFrame:
+    """texts, tokens, mean_length, terms, hot_terms, hot_df of the title index, to watch its builds."""
+    return srch.index_stats(_title_index(spark, tables_dir, index_dir))
+
+
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """request_id, rank, movieId, neighbor_id, common_likes, shared_movies, shared_titles: why each movie was recommended."""
+    requests, *tables = _t(
+        spark, tables_dir, "rec_requests", "ratings", "interactions", "movies", "user_factors", "movie_factors"
+    )
+    return _explain_recommendations(cut(_parse_like_requests(requests), "parsed_requests"), *tables)
+
+
+def known_for(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """name, rank, movieId, title, billing, raters: the ten best-known movies of everyone in a cast."""
+    (ratings,) = _t(spark, tables_dir, "ratings")
+    return _known_for(cut(attach_metadata(spark, tables_dir).select("movieId", "title", "cast_names"), "casts"), ratings)
+
+
+def fair_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """movieId, ratings, mean_rating, fair_rating: stars corrected for how generous each movie's raters are."""
+    return fair_ratings(*_t(spark, tables_dir, "ratings"))
