@@ -5,7 +5,8 @@ the text as a whole, and, wherever a template's rarer bigrams occur, the words
 that the template would cover there, also cut or stretched to a paragraph's
 start or end. So a notice in the middle of a sentence, a licence between other
 paragraphs and a licence file are all found. Case, punctuation and spacing do
-not count. Of passages that mostly overlap, the most similar one counts.
+not count. Of passages that mostly overlap, the most similar one counts; those
+that cannot be more similar than a match around them are not compared.
 
 Most texts are ruled out by one search: a similar passage holds a known share
 of a template's bigrams, so it has at least one of any larger selection.
@@ -91,35 +92,41 @@ def _between(marks: Column) -> Column:
     return F.zip_with(F.slice(marks, 1, F.size(marks) - 1), F.slice(marks, 2, F.size(marks)), _span)
 
 
-def _aligned(pairs: Column, blocks: Column, template: Column, reach: float) -> Column:
-    """Spans that the template would cover, going by each anchor in the text."""
-    length = template["length"]
+def _starts(pairs: Column, template: Column) -> Column:
+    """Where in the text the template would start, going by each anchor found there."""
     at = F.transform(pairs, lambda pair, i: F.struct(F.array_position(template["anchors"], pair).cast("int").alias("n"), i.alias("i")))
     starts = F.transform(F.filter(at, lambda a: a["n"] > 0), lambda a: a["i"] - F.element_at(template["places"], a["n"]))
+    return F.array_distinct(starts)
+
+
+def _fitted(starts: Column, blocks: Column, length: Column, reach: float) -> Column:
+    """The template's places in the text, with one end moved to each paragraph border within reach."""
+
+    last = F.element_at(blocks, -1)
 
     def spans(start: Column) -> Column:
         end = start + length
         ends = F.filter(blocks, lambda b: (b - start).between(length * reach, length / reach))
         begins = F.filter(blocks, lambda b: (end - b).between(length * reach, length / reach))
-        return F.concat(
-            F.array(_span(start, end)),
-            F.transform(ends, lambda b: _span(start, b)),
-            F.transform(begins, lambda b: _span(b, end)),
-        )
+        return F.concat(F.transform(ends, lambda b: _span(start, b)), F.transform(begins, lambda b: _span(b, F.least(end, last))))
+
+    return F.flatten(F.transform(starts, spans))
 
-    return F.flatten(F.transform(F.array_distinct(starts), spans))
+
+def _rank(dice: Column, size: Column, licence: Column) -> Column:
+    return F.struct(dice.alias("dice"), size.alias("size"), licence.alias("licence"))
+
+
+def _mostly_covers(o: Column, m: Column) -> Column:
+    return 2 * (F.least(o["end"], m["end"]) - F.greatest(o["start"], m["start"])) > m["end"] - m["start"]
 
 
 def _best(found: Column) -> Column:
     """Matches without those mostly covered by a better one."""
 
-    def rank(m: Column) -> Column:
-        return F.struct(m["dice"], m["size"], m["licence"])
-
     def beaten(m: Column) -> Column:
         def beats(o: Column) -> Column:
-            common = F.least(o["end"], m["end"]) - F.greatest(o["start"], m["start"])
-            return (2 * common > m["end"] - m["start"]) & (rank(o) > rank(m))
+            return _mostly_covers(o, m) & (_rank(o["dice"], o["size"], o["licence"]) > _rank(m["dice"], m["size"], m["licence"]))
 
         return F.exists(found, beats)
 
@@ -152,7 +159,7 @@ def scan_licences(
     )
     anywhere = r"(?:^|[ \n])" + _any_of({anchor for _, _, anchors, _, _ in known for anchor in anchors})
 
-    def compare(pairs: Column, blocks: Column, passages: Column, template: Column) -> Column:
+    def compare(pairs: Column, spans: Column, template: Column) -> Column:
         theirs = F.size(template["bigrams"])
 
         def match(span: Column) -> Column:
@@ -170,10 +177,20 @@ def scan_licences(
             words = F.greatest(span["end"] - span["start"] - 1, F.lit(0))
             return _let(F.array_distinct(F.slice(pairs, span["start"] + 1, words)), dice)
 
-        spans = F.array_distinct(F.concat(passages, _aligned(pairs, blocks, template, reach)))
-        worth = F.filter(spans, lambda s: s["end"] - s["start"] > theirs * reach)
+        worth = F.filter(F.array_distinct(spans), lambda s: s["end"] - s["start"] > theirs * reach)
         return F.filter(F.transform(worth, match), lambda m: m["dice"] >= min_dice)
 
+    def unsettled(spans: Column, leaders: Column, near: Column) -> Column:
+        """The spans that may still be more similar than every match that mostly covers them."""
+        theirs = F.size(near["template"]["bigrams"])
+        # a passage shares no more with the template than the whole text does, and has at least what it shares
+        most = _rank(2 * near["shared"] / (near["shared"] + theirs), theirs, near["template"]["licence"])
+
+        def settled(span: Column) -> Column:
+            return F.exists(leaders, lambda o: _mostly_covers(o, span) & (_rank(o["dice"], o["size"], o["licence"]) >= most))
+
+        return F.filter(spans, lambda span: ~settled(span))
+
     def scan(clean: Column) -> Column:
         words = F.array_remove(F.split(F.translate(clean, "\n", " "), " "), "")
         pairs = _let(
@@ -181,21 +198,39 @@ def scan_licences(
         )
 
         def possible(pairs: Column) -> Column:
-            def holds(template: Column) -> Column:
-                least = F.size(template["bigrams"]) * reach - 1e-9
-                return (F.size(pairs) >= least) & (F.size(F.array_intersect(template["bigrams"], pairs)) >= least)
+            def measured(template: Column) -> Column:
+                return F.struct(template.alias("template"), F.size(F.array_intersect(template["bigrams"], pairs)).alias("shared"))
 
-            return F.filter(table, holds)
+            def least(template: Column) -> Column:
+                return F.size(template["bigrams"]) * reach - 1e-9
+
+            near = F.transform(F.filter(table, lambda template: F.size(pairs) >= least(template)), measured)
+            near = F.filter(near, lambda n: n["shared"] >= least(n["template"]))
+            return F.transform(
+                near, lambda n: F.struct(n["template"].alias("template"), n["shared"].alias("shared"), _starts(pairs, n["template"]).alias("starts"))
+            )
 
         def matches(pairs: Column, near: Column) -> Column:
-            def with_blocks(blocks: Column) -> Column:
+            def as_placed(n: Column) -> Column:
+                length, last = n["template"]["length"], F.size(pairs) + 1
+                spans = F.transform(n["starts"], lambda start: _span(start, F.least(start + length, last)))
+                return compare(pairs, spans, n["template"])
+
+            def others(leaders: Column, blocks: Column) -> Column:
                 whole = F.array(_span(F.lit(0), F.size(pairs) + 1))
                 passages = F.concat(whole, _between(blocks), _between(_marks(clean, "\n")))
-                return _let(
-                    passages, lambda p: F.flatten(F.transform(near, lambda template: compare(pairs, blocks, p, template)))
-                )
 
-            found = _let(_let(_marks(clean, BLANK_LINES), with_blocks), _best)
+                def of_template(passages: Column, n: Column) -> Column:
+                    spans = F.concat(passages, _fitted(n["starts"], blocks, n["template"]["length"], reach))
+                    return compare(pairs, unsettled(spans, leaders, n), n["template"])
+
+                return _let(passages, lambda p: F.flatten(F.transform(near, lambda n: of_template(p, n))))
+
+            def all_matches(leaders: Column) -> Column:
+                return F.concat(leaders, _let(_marks(clean, BLANK_LINES), lambda blocks: others(leaders, blocks)))
+
+            placed = _let(F.flatten(F.transform(near, as_placed)), _best)
+            found = _let(_let(placed, all_matches), _best)
             return F.transform(found, lambda m: F.struct(m["dice"].alias("dice"), m["licence"].alias("licence")))
 
         def search(pairs: Column) -> Column:

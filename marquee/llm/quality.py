@@ -5,6 +5,11 @@ into a fixed number of slots and scaled to length one. Training makes
 follow-the-regularised-leader updates, one document at a time, so weights
 that never help stay exactly zero. A score is the dot product of the vector
 with the weights, through the logistic function.
+
+Good documents far outnumber bad ones, so the plain model calls a document bad
+only when it is very sure. The constant term is therefore shifted so that a
+score of one half is the cut that loses a given share of good documents at
+most, as measured on training documents that a trial model has not seen.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from marquee.llm.words import BY_KIND, run_codes, scramble, small_batches
 SLOT_BITS = 18
 MAX_TRAINING_DOCS = 10_000
 EPOCHS = 2
+MAX_GOOD_LOST = 0.005
 
 
 def features(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +68,28 @@ def follow_leader(
     return weights(slice(None)).astype(np.float32)
 
 
+def best_cut(good: np.ndarray, bad: np.ndarray, max_lost: float = MAX_GOOD_LOST) -> float:
+    """The sum of weights from which on a document counts as good; 0 if either kind is missing.
+
+    At most ``max_lost`` of the ``good`` sums are lower. Where the two kinds lie
+    apart, the cut is half-way between them.
+    """
+    if not len(good) or not len(bad):
+        return 0.0
+    low, high = np.quantile(good, max_lost, method="lower"), np.quantile(bad, 1 - max_lost, method="higher")
+    return float(min(low, (low + high) / 2))
+
+
+def train_with_cut(examples: list[tuple[np.ndarray, np.ndarray, int]], folds: int = 5) -> np.ndarray:
+    """``follow_leader`` weights, their constant term shifted by the best cut of examples left out in a trial."""
+    trial = follow_leader([e for i, e in enumerate(examples) if i % folds])
+    sums = [(trial[slots] @ values, label) for slots, values, label in examples[::folds]]
+    good, bad = (np.array([total for total, label in sums if label == kind]) for kind in (1, 0))
+    weights = follow_leader(examples)
+    weights[0] -= best_cut(good, bad)
+    return weights
+
+
 def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
     """Weights learnt from ``doc_id, text`` and ``doc_id, quality`` (0 or 1).
 
@@ -90,7 +118,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINI
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True)]
         rows = [(np.frombuffer(s, "<i4"), np.frombuffer(v, "<f4"), label) for s, v, label in rows]
-        yield pa.RecordBatch.from_arrays([pa.array([follow_leader(rows).tobytes()], pa.binary())], ["weights"])
+        yield pa.RecordBatch.from_arrays([pa.array([train_with_cut(rows).tobytes()], pa.binary())], ["weights"])
 
     ordered = (
         examples.mapInArrow(vectors, "doc_id long, slots binary, values binary, quality int")

@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -85,6 +86,11 @@ def _record(page_id, url, payload: bytes, refers_to, date: str) -> tuple[bytes,
     return gzip.compress("\r\n".join(head).encode() + block + b"\r\n\r\n", 6, mtime=0), digest
 
 
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it; Hadoop's names for S3 are understood too."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]://", "s3://", path))
+
+
 def write_archives(pages: DataFrame, path: str) -> DataFrame:
     """Archive ``page_id, url, html`` under the folder ``path``; the index, as a lazy DataFrame.
 
@@ -101,7 +107,7 @@ def write_archives(pages: DataFrame, path: str) -> DataFrame:
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_folder(path)
         store.create_dir(folder, recursive=True)
         name = f"{folder}/pages-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
         offset, out = 0, None
@@ -150,7 +156,7 @@ def read_records(index: DataFrame, path: str, max_gap: int = 64 << 10, max_range
     ordered = ordered.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, _ = fs.FileSystem.from_uri(path)
+        store, _ = open_folder(path)
         source, opened = None, None
 
         def fetch(ranges):
