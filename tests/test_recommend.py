@@ -74,3 +74,13 @@ def test_only_ratings_of_liked_movies_are_counted(spark):
     assert {r["movieId"] for r in counted.collect()} == {1, 5}
     plan = counted._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Aggregate [movieId") < plan.index("LeftSemi")
+
+
+def test_repeated_interactions_are_recommended_repeatedly_and_no_visitor_table_is_broadcast(spark):
+    movies, _, ratings, interactions, uf, mf = _tables(spark)
+    repeated = interactions.union(interactions.where("movieId = 3"))
+    recs = recommend(_likes(spark, ['{"liked_movies": [1, 2]}']), ratings, repeated, movies, uf, mf)
+    # a broadcast list of wanted rows grows with the visitors and their liked movies, and fills the driver's memory
+    assert "Broadcast" not in recs._jdf.queryExecution().executedPlan().toString()
+    assert [(r["movieId"], r["rating"]) for r in recs.orderBy("rank").collect()] == [
+        (3, 0.75), (3, 0.75), (4, 0.625), (3, 0.5), (3, 0.5), (5, 0.125)]
