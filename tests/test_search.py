@@ -140,6 +140,30 @@ def test_matching_starts_from_the_rarest_word(spark):
     assert got == [("and the", i, 2) for i in range(21)] + [("the owl and", 20, 0)]
 
 
+def test_queries_that_share_a_word_read_its_places_once(spark):
+    texts = [(i, f"red river {i}") for i in range(50)]
+    index = TextIndex.build(spark.createDataFrame(texts, "id bigint, text string"), "id", "text")
+    qkeys = spark.createDataFrame([(["river", f"{i}"],) for i in range(50)], "qt array<string>")
+    exp = ops.expand_prefix(qkeys.selectExpr("element_at(qt, -1) as t"), index.vocabulary, 1)
+    found = ops.phrase_matches(qkeys, index.postings.where("term <> 'red'"), exp, index.vocabulary, "id")
+    assert sorted((r["qt"][1], r["id"], r["start"]) for r in found.collect()) == sorted((f"{i}", i, 1) for i in range(50))
+
+    # every query's rarest word is common to all texts: the places read do not multiply with the queries
+    same = [(i, "night train home") for i in range(40)]
+    index = TextIndex.build(spark.createDataFrame(same, "id bigint, text string"), "id", "text")
+    asked = [(["night", "train"[:i]],) for i in range(1, 6)] + [(["night", "home"[:i]],) for i in range(1, 5)]
+    qkeys = spark.createDataFrame(asked, "qt array<string>")
+    exp = ops.expand_prefix(qkeys.selectExpr("element_at(qt, -1) as t"), index.vocabulary)
+    read = []
+    original = ops.read_passages
+    ops.read_passages = lambda places, *rest: read.append(places.count()) or original(places, *rest)
+    try:
+        found = ops.phrase_matches(qkeys, index.postings, exp, index.vocabulary, "id").count()
+    finally:
+        ops.read_passages = original
+    assert (found, read) == (5 * 40, [40])
+
+
 def test_a_search_reads_only_the_folders_of_its_words(spark, tmp_path):
     words = [f"word{i}" for i in range(400)]
     docs = spark.createDataFrame([(i, " ".join(words[i : i + 4])) for i in range(397)], "movieId long, title string")
