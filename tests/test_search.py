@@ -164,6 +164,14 @@ def test_queries_that_share_a_word_read_its_places_once(spark):
     assert (found, read) == (5 * 40, [40])
 
 
+def test_the_catalog_is_not_broadcast_to_show_hits(spark):
+    movies = spark.createDataFrame(MOVIES, "movieId bigint, title string, genres string")
+    asked = spark.createDataFrame([(1, "emma")], "request_id bigint, q string")
+    hits = search_titles(asked, TextIndex.build(movies, "movieId", "title"), movies)
+    assert "SortMergeJoin [movieId" in hits._jdf.queryExecution().sparkPlan().toString()
+    assert sorted(r["movieId"] for r in hits.collect()) == [5, 6]
+
+
 def test_a_search_reads_only_the_folders_of_its_words(spark, tmp_path):
     words = [f"word{i}" for i in range(400)]
     docs = spark.createDataFrame([(i, " ".join(words[i : i + 4])) for i in range(397)], "movieId long, title string")
