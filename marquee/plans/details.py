@@ -15,6 +15,7 @@ from marquee.functions import metadata as md
 from marquee.functions.genres import genres_label, split_genres
 from marquee.functions.ids import normalize_movie_id
 from marquee.operators.catalog import attach_metadata, movie_lookup
+from marquee.operators.skew import never_broadcast
 
 DEFAULT_POSTER_BASE = "https://image.tmdb.org/t/p/w500"
 
@@ -65,7 +66,8 @@ def display_labels(movies: DataFrame, links: DataFrame, parsed: DataFrame, base_
 
 def movie_cards(movies: DataFrame, links: DataFrame, parsed: DataFrame, base_url: str = DEFAULT_POSTER_BASE) -> DataFrame:
     """movieId, genres, poster, plot, cast as display text for every linked movie."""
-    m = attach_metadata(movies, links, parsed)
+    # the catalog's file looks small, but unpacked it would fill the driver's memory as a broadcast
+    m = attach_metadata(never_broadcast(movies), links, parsed)
     return m.select(
         "movieId",
         genres_label(F.col("genres")).alias("genres"),
@@ -87,6 +89,6 @@ def recommendation_cards(
 ) -> DataFrame:
     """Recommendations with display text; unlinked movies dropped, rank gaps kept."""
     cards = movie_cards(movies, links, parsed, base_url)
-    return recommendations.join(cards, "movieId").select(
+    return recommendations.join(never_broadcast(cards), "movieId").select(
         key, "rank", "movieId", "title", "rating", "genres", "poster", "plot", "cast"
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import metadata as md
 from marquee.operators.catalog import movie_lookup
-from marquee.plans.details import display_labels, movie_details, normalize_requests
+from marquee.plans.details import display_labels, movie_details, normalize_requests, recommendation_cards
 from marquee.sources.metadata import current_responses, parse_metadata
 
 T0 = dt.datetime(2024, 6, 1)
@@ -94,3 +94,15 @@ def test_lookup_and_details_choose_the_smallest_non_null_link(spark):
     labels = {r["movieId"]: r for r in display_labels(movies, links, parsed, "b").collect()}
     assert (labels[2]["poster_label"], labels[2]["plot_label"], labels[2]["cast_label"]) == (
         md.NO_POSTER_LABEL, md.NO_PLOT, md.NO_CAST_LABEL)
+
+
+def test_the_catalog_is_not_broadcast_to_show_cards(spark):
+    movies = spark.createDataFrame([(1, "One", "Drama|War"), (2, "Two", None)], "movieId long, title string, genres string")
+    links = spark.createDataFrame([(1, 10, 100)], "movieId long, imdbId long, tmdbId long")
+    recommended = spark.createDataFrame(
+        [(5, 1, 2, "Two", 0.9), (5, 2, 1, "One", 0.8)], "request_id long, rank int, movieId long, title string, rating double"
+    )
+    parsed = parse_metadata(current_responses(spark.createDataFrame([], RESP))).hint("merge")
+    cards = recommendation_cards(recommended, movies, links, parsed)
+    assert [(r["rank"], r["movieId"], r["genres"]) for r in cards.collect()] == [(2, 1, "Drama, War")]
+    assert "Broadcast" not in cards._jdf.queryExecution().executedPlan().toString()
