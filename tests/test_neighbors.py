@@ -86,3 +86,16 @@ def test_pruned_search_excludes_self(spark, data_root):
     pruned = nb.top_neighbors(counts, likes, key="v", heavy_sizes=(5, 40), exclude_self=True,
                               direct_rows=0, direct_factor=0)
     assert _rows(pruned) == _rows(exact)
+
+
+def test_visitors_are_not_broadcast_to_find_their_neighbours(spark):
+    ratings = spark.createDataFrame([(u, m) for u in range(9) for m in (1, 2)] + [(0, 3), (1, 3)], "userId bigint, movieId bigint")
+    likes = spark.createDataFrame([(7, 1), (7, 2), (7, 3), (8, 3)], "request_id bigint, movieId bigint")
+    least = spark.createDataFrame([(7, 2)], "request_id bigint, _nth bigint")
+    found = nb.overlap_of_at_least(nb.rating_counts(ratings), likes, least, "request_id")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(7, 0, 3), (7, 1, 3), (8, 0, 1), (8, 1, 1)} <= set(_rows(found))
+    # of the movies that 2 visitors and up to 9 users share, those with more than 5 pairs are dealt over tasks
+    raters = nb.movie_raters(nb.rating_counts(ratings))
+    assert _rows(nb.shared_movies(likes, raters, pairs_per_bucket=5)) == [(1, 2), (2, 2)]
+    assert nb.shared_movies(likes, raters, most_raters=2, pairs_per_bucket=5) is None
