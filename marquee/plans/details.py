@@ -66,8 +66,8 @@ def display_labels(movies: DataFrame, links: DataFrame, parsed: DataFrame, base_
 
 def movie_cards(movies: DataFrame, links: DataFrame, parsed: DataFrame, base_url: str = DEFAULT_POSTER_BASE) -> DataFrame:
     """movieId, genres, poster, plot, cast as display text for every linked movie."""
-    # the catalog's file looks small, but unpacked it would fill the driver's memory as a broadcast
-    m = attach_metadata(never_broadcast(movies), links, parsed)
+    # these files look small, but unpacked they would fill the driver's memory as a broadcast
+    m = attach_metadata(never_broadcast(movies), links, never_broadcast(parsed))
     return m.select(
         "movieId",
         genres_label(F.col("genres")).alias("genres"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.metadata import cast_names, has_field, response_doc, string_field
+from marquee.operators.skew import never_broadcast
 from marquee.operators.topk import top_k
 
 RESPONSE_COLUMNS = ["tmdbId", "endpoint", "status", "body", "fetched_at"]
@@ -47,8 +48,8 @@ def parse_metadata(current: DataFrame) -> DataFrame:
     )
     ids = current.select("tmdbId").distinct()
     return (
-        ids.join(movie, "tmdbId", "left")
-        .join(credits, "tmdbId", "left")
+        ids.join(never_broadcast(movie), "tmdbId", "left")
+        .join(never_broadcast(credits), "tmdbId", "left")
         .select(
             "tmdbId",
             "poster_path",

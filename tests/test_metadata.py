@@ -106,3 +106,8 @@ def test_the_catalog_is_not_broadcast_to_show_cards(spark):
     cards = recommendation_cards(recommended, movies, links, parsed)
     assert [(r["rank"], r["movieId"], r["genres"]) for r in cards.collect()] == [(2, 1, "Drama, War")]
     assert "Broadcast" not in cards._jdf.queryExecution().executedPlan().toString()
+
+
+def test_decoded_answers_are_not_broadcast(spark):
+    parsed = parse_metadata(current_responses(spark.createDataFrame([], RESP)))
+    assert "Broadcast" not in parsed._jdf.queryExecution().executedPlan().toString()
