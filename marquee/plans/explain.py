@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.neighbors import liked_rating_counts
+from marquee.operators.skew import never_broadcast
 from marquee.plans.recommend import find_neighbors, recommend
 from marquee.storage import cut
 
@@ -18,9 +19,9 @@ def shared_likes(likes: DataFrame, neighbors: DataFrame, ratings: DataFrame, mov
     """
     theirs = ratings.join(neighbors.select("userId").distinct(), "userId", "left_semi")
     shared = (
-        neighbors.join(likes, "request_id")
-        .join(liked_rating_counts(theirs, likes), ["userId", "movieId"])
-        .join(movies.select("movieId", "title"), "movieId", "left")
+        never_broadcast(neighbors).join(never_broadcast(likes), "request_id")
+        .join(never_broadcast(liked_rating_counts(theirs, likes)), ["userId", "movieId"])
+        .join(never_broadcast(movies.select("movieId", "title")), "movieId", "left")
     )
     listed = F.array_sort(F.collect_list(F.struct("place", "movieId", "title")))
     grouped = shared.groupBy("request_id", "userId").agg(F.sum("n").alias("common_likes"), listed.alias("shared"))
@@ -52,6 +53,6 @@ def explain_recommendations(
         likes, ratings, interactions, movies, user_factors, movie_factors, neighbors=neighbors, with_neighbor=True
     )
     reasons = shared_likes(likes, neighbors, ratings, movies)
-    return recommended.join(reasons, ["request_id", "userId"]).select(
+    return recommended.join(never_broadcast(reasons), ["request_id", "userId"]).select(
         "request_id", "rank", "movieId", F.col("userId").alias("neighbor_id"), "common_likes", "shared_movies", "shared_titles"
     )

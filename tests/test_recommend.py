@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.neighbors import liked_rating_counts, similar_users, user_overlap
 from marquee.plans.details import recommendation_cards
+from marquee.plans.explain import shared_likes
 from marquee.plans.recommend import recommend
 from marquee.sources.requests import liked_pairs, parse_like_requests
 
@@ -84,3 +85,11 @@ def test_repeated_interactions_are_recommended_repeatedly_and_no_visitor_table_i
     assert "Broadcast" not in recs._jdf.queryExecution().executedPlan().toString()
     assert [(r["movieId"], r["rating"]) for r in recs.orderBy("rank").collect()] == [
         (3, 0.75), (3, 0.75), (4, 0.625), (3, 0.5), (3, 0.5), (5, 0.125)]
+
+
+def test_only_movie_ids_are_broadcast_to_explain(spark):
+    movies, _, ratings, *_ = _tables(spark)
+    likes = spark.createDataFrame([(0, 0, 1), (0, 1, 2)], "request_id long, place int, movieId long")
+    neighbors = ratings.where("movieId = 1").select(F.lit(0).cast("long").alias("request_id"), "userId").distinct()
+    plan = shared_likes(likes, neighbors, ratings, movies)._jdf.queryExecution().executedPlan().toString()
+    assert all("LeftSemi" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
